@@ -93,8 +93,8 @@ CLEANED_COLUMNS = ("ingest_seq", "batch_id", *FEED_COLUMNS)
 
 
 def clean_kept(kept: DataFrame) -> DataFrame:
-    """Parse dates, pay, places and skills of already deduplicated rows."""
-    return kept.select(*CLEANED_COLUMNS, *[c.alias(n) for n, c in parsed_columns().items()])
+    """Add parsed dates, pay, places and skills to already deduplicated rows."""
+    return kept.withColumns(parsed_columns())
 
 
 def clean_postings(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,6 +104,6 @@ def clean_postings(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows with a null posting_id or title are kept; only loads leave them out.
     """
     kept = first_rows(feed.select(*CLEANED_COLUMNS), count_as="copies")
-    cleaned = clean_kept(kept.drop("copies"))
+    cleaned = clean_kept(kept.drop("copies")).select(*CLEANED_COLUMNS, *parsed_columns())
     audit = audit_counts(kept).select([F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in AUDIT_COLUMNS])
     return cleaned, audit
