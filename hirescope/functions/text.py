@@ -48,3 +48,18 @@ def title_case(col: Column) -> Column:
         ).otherwise(r),
     )
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+
+
+def sql_na_null(col: str, tokens: Iterable[str] = NA_TOKENS) -> str:
+    """SQL text of na_null for reference queries."""
+    quoted = ", ".join("'" + t.replace("'", "''") + "'" for t in tokens)
+    return f"CASE WHEN {col} IN ({quoted}) THEN NULL ELSE {col} END"
+
+
+# RE2 class of the characters strip_ws removes, for reference queries.
+SQL_WS = r"[\t\n\x{0B}\x{0C}\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def sql_is_blank(col: str) -> str:
+    """SQL text of is_blank for reference queries."""
+    return f"({col} IS NULL OR regexp_replace({col}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g') = '')"

@@ -298,3 +298,309 @@ def dashboard_refresh(spark, data_dir):
     for name, df in datasets.items():
         df.write.mode("overwrite").parquet(f"{root}/datasets/{name}")
     return measures.headline_kpis(postings)
+
+
+# The incremental loader.
+
+
+def _loaded(spark, data_dir, name, **kwargs):
+    from hirescope.plans import loader
+
+    path = scratch_path(spark, name)
+    return path, loader.load_warehouse(spark, raw(spark, data_dir), schedule(spark, data_dir), path, **kwargs)
+
+
+def load_warehouse(spark, data_dir):
+    """Apply every committed run insert-only and return the postings table."""
+    return _loaded(spark, data_dir, "load")[1]["postings"]
+
+
+def resume_failed_load(spark, data_dir, interrupt=(13, "postings")):
+    """Stop the load inside a run, start it again, and return the finished postings."""
+    from hirescope.plans import loader
+
+    path = scratch_path(spark, "resume")
+    r, s = raw(spark, data_dir), schedule(spark, data_dir)
+    try:
+        loader.load_warehouse(spark, r, s, path, interrupt=interrupt)
+    except loader.RunInterrupted:
+        pass
+    loader.load_warehouse(spark, r, s, path)
+    return loader.load_warehouse(spark, r, s, path)["postings"]
+
+
+def committed_loads(spark, data_dir):
+    """Replay the schedule with its failed attempt and count what each visible load added."""
+    from hirescope.plans import loader, reports
+
+    path = scratch_path(spark, "committed")
+    loader.load_with_failures(spark, raw(spark, data_dir), schedule(spark, data_dir), path)
+    return reports.visible_loads(loader.open_warehouse(spark, path, keep_run_id=True))
+
+
+def incremental_load(spark, data_dir):
+    """What every committed run inserted into each table, and the totals after it."""
+    from hirescope.plans import loader, reports
+
+    path, _ = _loaded(spark, data_dir, "incremental")
+    committed, _ = loader.schedule_runs(schedule(spark, data_dir))
+    return reports.rows_per_run(spark, loader.open_warehouse(spark, path, keep_run_id=True), [r.run_id for r in committed])
+
+
+def replay_batch(spark, data_dir, before_run=13, replay_run=14):
+    """Load through `before_run`, apply the replay run, and compare every table."""
+    from hirescope.plans import loader, reports
+
+    path, _ = _loaded(spark, data_dir, "replay", upto_run=before_run)
+    loader.load_warehouse(spark, raw(spark, data_dir), schedule(spark, data_dir), path, upto_run=replay_run)
+    return reports.compare_tables(
+        loader.open_warehouse(spark, path, upto_run=before_run), loader.open_warehouse(spark, path, upto_run=replay_run)
+    )
+
+
+# Feed and warehouse quality reports.
+
+
+def source_board_mix(spark, data_dir):
+    from hirescope.plans import reports
+
+    return reports.source_board_mix(raw(spark, data_dir))
+
+
+def duplicate_conflicts(spark, data_dir):
+    from hirescope.plans import reports
+
+    return reports.duplicate_conflicts(raw(spark, data_dir))
+
+
+def cross_batch_duplicates(spark, data_dir):
+    from hirescope.plans import reports
+
+    return reports.cross_batch_duplicates(raw(spark, data_dir))
+
+
+def late_arrivals(spark, data_dir):
+    from hirescope.plans import reports
+
+    return reports.late_arrivals(raw(spark, data_dir))
+
+
+def unparsed_value_census(spark, data_dir):
+    from hirescope.plans import reports
+
+    return reports.unparsed_value_census(raw(spark, data_dir))
+
+
+def quarantine_bad_rows(spark, data_dir):
+    """Set aside kept rows without id or title, written to their own table."""
+    from hirescope.plans import reports
+
+    path = scratch_path(spark, "quarantine")
+    reports.quarantine_bad_rows(cleaned(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def salary_overflow_report(spark, data_dir):
+    from hirescope.plans import reports
+
+    return reports.salary_overflow_report(cleaned(spark, data_dir))
+
+
+def raw_column_profile(spark, data_dir):
+    from hirescope import schemas
+    from hirescope.plans import reports
+
+    stored = spark.read.schema(schemas.RAW_POSTINGS).parquet(table_path(data_dir, "raw_postings"))
+    return reports.raw_column_profile(stored)
+
+
+def company_name_variants(spark, data_dir):
+    from hirescope.plans import reports
+
+    w = warehouse(spark, data_dir)
+    return reports.company_name_variants(w.companies, w.postings)
+
+
+def constraint_violations(spark, data_dir):
+    """Write the one-load warehouse, then report every rule a row breaks."""
+    from hirescope.plans import constraints
+
+    wh = one_load(spark, data_dir)
+    path = scratch_path(spark, "constraints")
+    table_io.write_tables(wh.tables(), f"{path}/warehouse")
+    written = table_io.read_tables(spark, f"{path}/warehouse")
+    report = constraints.violations(written, cleaned(spark, data_dir))
+    report.write.mode("overwrite").parquet(f"{path}/violations")
+    return spark.read.parquet(f"{path}/violations")
+
+
+def cascade_delete(spark, data_dir, skill="VBA", title="MIS Executive"):
+    """Delete a skill and the postings with a title from the one-load warehouse."""
+    from hirescope.plans import constraints
+
+    wh = one_load(spark, data_dir)
+    path = scratch_path(spark, "cascade")
+    from hirescope import schemas
+
+    out = constraints.cascade_delete(wh.tables(), skills=[skill], titles=[title])
+    kept = {k: schemas.WAREHOUSE_TABLES[k] for k in ("postings", "skills", "posting_skills")}
+    table_io.write_tables({k: out[k] for k in kept}, path, kept)
+    return table_io.read_tables(spark, path, kept)["posting_skills"]
+
+
+# Trends, places and employers.
+
+
+def skill_monthly_demand(spark, data_dir):
+    from hirescope.plans import trends
+
+    w = warehouse(spark, data_dir)
+    return trends.skill_monthly_demand(w.postings, w.posting_skills, w.skills)
+
+
+def skill_mom_growth(spark, data_dir):
+    from hirescope.plans import trends
+
+    w = warehouse(spark, data_dir)
+    return trends.skill_mom_growth(w.postings, w.posting_skills, w.skills)
+
+
+def salary_by_location_skill(spark, data_dir):
+    from hirescope.plans import trends
+
+    w = warehouse(spark, data_dir)
+    return trends.salary_by_location_skill(w.postings, w.posting_skills, w.skills)
+
+
+def company_skill_mix(spark, data_dir):
+    from hirescope.plans import trends
+
+    w = warehouse(spark, data_dir)
+    return trends.company_skill_mix(w.postings, w.posting_skills, w.skills, w.companies)
+
+
+def location_top_skills(spark, data_dir):
+    from hirescope.plans import trends
+
+    w = warehouse(spark, data_dir)
+    return trends.location_top_skills(w.postings, w.posting_skills, w.skills)
+
+
+def company_hiring_leaderboard(spark, data_dir):
+    from hirescope.plans import trends
+
+    w = warehouse(spark, data_dir)
+    return trends.company_hiring_leaderboard(w.postings, w.companies)
+
+
+def monthly_salary_trend(spark, data_dir):
+    from hirescope.plans import trends
+
+    return trends.monthly_salary_trend(warehouse(spark, data_dir).postings)
+
+
+def salary_band_histogram(spark, data_dir):
+    from hirescope.plans import trends
+
+    return trends.salary_band_histogram(warehouse(spark, data_dir).postings)
+
+
+# Skill combinations, graphs and models.
+
+
+def top_paying_skill_pairs(spark, data_dir):
+    from hirescope.plans import associations
+
+    w = warehouse(spark, data_dir)
+    return associations.top_paying_skill_pairs(w.postings, w.posting_skills, w.skills)
+
+
+def frequent_skill_sets(spark, data_dir):
+    from hirescope.plans import associations
+
+    w = warehouse(spark, data_dir)
+    return associations.frequent_skill_sets(w.postings, w.posting_skills, w.skills)
+
+
+def skill_pair_lift(spark, data_dir):
+    from hirescope.plans import associations
+
+    w = warehouse(spark, data_dir)
+    return associations.skill_pair_lift(w.postings, w.posting_skills, w.skills)
+
+
+def _pair_edges(w, min_count):
+    from hirescope.operators.pairs import pair_counts, skill_sets
+
+    pairs = pair_counts(skill_sets(w.posting_skills, w.skills)).where(F.col("postings_with_both") >= min_count)
+    return pairs.select("skill_a", "skill_b", F.col("postings_with_both").alias("weight"))
+
+
+def skill_graph_components(spark, data_dir, min_count=5):
+    from hirescope.operators import graph
+
+    w = warehouse(spark, data_dir)
+    return graph.connected_components(w.skills.select("skill_name"), _pair_edges(w, min_count))
+
+
+def skill_pagerank(spark, data_dir):
+    from hirescope.operators import graph
+
+    w = warehouse(spark, data_dir)
+    return graph.pagerank(w.skills.select("skill_name"), _pair_edges(w, 1))
+
+
+def approx_median_salary_by_skill(spark, data_dir):
+    from hirescope.plans import models
+
+    w = warehouse(spark, data_dir)
+    return models.approx_median_salary_by_skill(w.postings, w.posting_skills, w.skills)
+
+
+def approx_distinct_companies_by_month(spark, data_dir):
+    from hirescope.plans import models
+
+    return models.approx_distinct_companies_by_month(warehouse(spark, data_dir).postings)
+
+
+def approx_salary_percentiles_by_location(spark, data_dir):
+    from hirescope.plans import models
+
+    return models.approx_salary_percentiles_by_location(warehouse(spark, data_dir).postings)
+
+
+def skill_salary_premium_model(spark, data_dir):
+    from hirescope.plans import models
+
+    w = warehouse(spark, data_dir)
+    return models.skill_salary_premium_model(w.postings, w.posting_skills, w.skills)
+
+
+def salary_imputation(spark, data_dir):
+    from hirescope.plans import models
+
+    w = warehouse(spark, data_dir)
+    coef = models.skill_salary_premium_model(w.postings, w.posting_skills, w.skills)
+    return models.salary_imputation(w.postings, w.posting_skills, w.skills, coef)
+
+
+# Job seekers.
+
+
+def latest_seeker_profiles(spark, data_dir):
+    from hirescope.plans import seekers
+
+    return seekers.latest_seeker_profiles(profiles(spark, data_dir))
+
+
+def skill_gap_per_seeker(spark, data_dir):
+    from hirescope.plans import seekers
+
+    w = warehouse(spark, data_dir)
+    return seekers.skill_gap_per_seeker(seekers.latest_seeker_profiles(profiles(spark, data_dir)), w.posting_skills, w.skills)
+
+
+def new_gap_skills_per_load(spark, data_dir):
+    from hirescope.plans import growth_alerts
+
+    return growth_alerts.new_gap_skills_per_load(warehouse(spark, data_dir))

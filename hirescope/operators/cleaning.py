@@ -107,3 +107,42 @@ def clean_postings(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     cleaned = clean_kept(kept.drop("copies")).select(*CLEANED_COLUMNS, *parsed_columns())
     audit = audit_counts(kept).select([F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in AUDIT_COLUMNS])
     return cleaned, audit
+
+
+def _feed_sql() -> str:
+    from hirescope.functions.text import sql_na_null
+
+    fields = ",\n       ".join(f"{sql_na_null(c)} AS {c}" for c in FEED_COLUMNS)
+    return f"SELECT ingest_seq, batch_id, scraped_at,\n       {fields}\nFROM raw_postings"
+
+
+# The NA-nulled feed, as reference SQL.
+FEED_SQL = _feed_sql()
+
+# The first row of every posting_id, null ids forming one group.
+FIRST_ROW_PER_POSTING_SQL = f"""
+WITH feed AS ({FEED_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY ingest_seq) AS rn FROM feed)
+SELECT ingest_seq, batch_id, scraped_at, posting_id, title, company, location, description,
+       posted_date, salary_range, source
+FROM ranked WHERE rn = 1
+"""
+
+
+def _audit_sql() -> str:
+    from hirescope.functions.text import sql_is_blank
+
+    return f"""
+WITH feed AS ({FEED_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY ingest_seq) AS rn FROM feed)
+SELECT CAST(count(*) AS BIGINT) AS rows_in_raw,
+       CAST(count(*) FILTER (WHERE rn = 1) AS BIGINT) AS rows_after_dedup,
+       CAST(count(*) - count(*) FILTER (WHERE rn = 1) AS BIGINT) AS duplicates_removed,
+       CAST(count(*) FILTER (WHERE rn = 1 AND {sql_is_blank('salary_range')}) AS BIGINT) AS rows_missing_salary,
+       CAST(count(*) FILTER (WHERE rn = 1 AND {sql_is_blank('description')}) AS BIGINT) AS rows_missing_description
+FROM ranked
+"""
+
+
+# quality_audit's counters over the whole feed.
+QUALITY_AUDIT_SQL = _audit_sql()

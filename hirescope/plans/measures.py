@@ -69,6 +69,14 @@ def month_calendar(postings: DataFrame) -> DataFrame:
     )
 
 
+def calendar_bounds(postings: DataFrame):
+    """(first month, last month) of posted_date as two scalars, or (None, None)."""
+    row = postings.agg(
+        F.trunc(F.min("posted_date"), "month").alias("lo"), F.trunc(F.max("posted_date"), "month").alias("hi")
+    ).first()
+    return row["lo"], row["hi"]
+
+
 def monthly_counts_on_calendar(postings: DataFrame) -> DataFrame:
     """(month, postings_count) for every calendar month, 0 for empty months."""
     counts = (
