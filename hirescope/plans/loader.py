@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hirescope import schemas
 from hirescope.operators.cleaning import CLEANED_COLUMNS, audit_counts, clean_kept, first_rows
@@ -54,20 +55,29 @@ class Run:
 def committed_run_ids(spark: SparkSession, path: str) -> list[int]:
     """Runs whose load_log partition exists, in run_id order. The log holds one row per
     run, so it is small enough to read on the driver."""
+    tagged = StructType([*schemas.LOAD_LOG.fields, StructField("run_id", LongType())])
     try:
-        log = spark.read.parquet(f"{path}/{LOG}")
+        log = spark.read.schema(tagged).parquet(f"{path}/{LOG}")
     except AnalysisException:
         return []
     return sorted(r[0] for r in log.select("run_id").distinct().collect())
 
 
-def open_warehouse(spark: SparkSession, path: str, upto_run: int | None = None, keep_run_id: bool = False) -> dict[str, DataFrame]:
+def open_warehouse(
+    spark: SparkSession,
+    path: str,
+    upto_run: int | None = None,
+    keep_run_id: bool = False,
+    runs: list[int] | None = None,
+) -> dict[str, DataFrame]:
     """The five tables as readers see them: rows of committed runs only.
 
     Only the committed partitions are listed, so uncommitted output is never scanned.
     With `upto_run`, the warehouse as it was after that run.
     """
-    runs = [r for r in committed_run_ids(spark, path) if upto_run is None or r <= upto_run]
+    if runs is None:
+        runs = committed_run_ids(spark, path)
+    runs = [r for r in runs if upto_run is None or r <= upto_run]
     out = {}
     for table in (*DATA_TABLES, LOG):
         schema = schemas.WAREHOUSE_TABLES[table]
@@ -75,8 +85,12 @@ def open_warehouse(spark: SparkSession, path: str, upto_run: int | None = None,
             df = spark.createDataFrame([], schema)
             out[table] = df.withColumn("run_id", F.lit(None).cast("long")) if keep_run_id else df
             continue
-        df = spark.read.option("basePath", f"{path}/{table}").parquet(*[f"{path}/{table}/run_id={r}" for r in runs])
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("run_id").cast("long"))
+        tagged = StructType([*schema.fields, StructField("run_id", LongType())])
+        df = (
+            spark.read.schema(tagged)
+            .option("basePath", f"{path}/{table}")
+            .parquet(*[f"{path}/{table}/run_id={r}" for r in runs])
+        )
         out[table] = df if keep_run_id else df.drop("run_id")
     return out
 
@@ -97,16 +111,19 @@ def apply_run(
     run: Run,
     catalog: dict[str, str] = SKILL_CATALOG,
     fail_after: str | None = None,
+    committed: list[int] | None = None,
 ) -> bool:
     """Load one run's feed rows insert-only. Returns False when the run was already loaded.
 
+    `committed` is the list of committed runs when the caller already holds it.
     `fail_after` names a table after whose write the run stops with RunInterrupted; it
     exists to rehearse recovery.
     """
-    committed = committed_run_ids(spark, path)
+    if committed is None:
+        committed = committed_run_ids(spark, path)
     if run.run_id in committed:
         return False
-    existing = open_warehouse(spark, path)
+    existing = open_warehouse(spark, path, runs=committed)
 
     kept = first_rows(batch.select(*CLEANED_COLUMNS), count_as="copies").withColumn("load_id", F.lit(run.load_id).cast("long"))
     # Parse once: the cleaned rows of the run are staged and every table reads the copy.
@@ -199,12 +216,15 @@ def load_warehouse(
     scratch. `interrupt=(run_id, table)` stops that run after writing the table.
     """
     committed, _ = schedule_runs(schedule)
+    done = committed_run_ids(spark, path)
     for run in committed:
         if upto_run is not None and run.run_id > upto_run:
             break
         fail_after = interrupt[1] if interrupt and interrupt[0] == run.run_id else None
-        apply_run(spark, path, raw.where(F.col("batch_id") == run.batch_id), run, catalog, fail_after)
-    return open_warehouse(spark, path)
+        batch = raw.where(F.col("batch_id") == run.batch_id)
+        if apply_run(spark, path, batch, run, catalog, fail_after, committed=done):
+            done = sorted([*done, run.run_id])
+    return open_warehouse(spark, path, runs=done)
 
 
 def rehearse_failed_run(spark: SparkSession, raw: DataFrame, run: Run, path: str, fail_after: str = "postings") -> None:
