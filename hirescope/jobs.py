@@ -604,3 +604,17 @@ def new_gap_skills_per_load(spark, data_dir):
     from hirescope.plans import growth_alerts
 
     return growth_alerts.new_gap_skills_per_load(warehouse(spark, data_dir))
+
+
+def postings_matching_seeker(spark, data_dir):
+    from hirescope.plans import coverage, seekers
+
+    w = warehouse(spark, data_dir)
+    return coverage.postings_matching_seeker(seekers.latest_seeker_profiles(profiles(spark, data_dir)), w.posting_skills, w.skills)
+
+
+def next_skill_per_seeker(spark, data_dir):
+    from hirescope.plans import coverage, seekers
+
+    w = warehouse(spark, data_dir)
+    return coverage.next_skill_per_seeker(seekers.latest_seeker_profiles(profiles(spark, data_dir)), w.posting_skills, w.skills)
