@@ -618,3 +618,9 @@ def next_skill_per_seeker(spark, data_dir):
 
     w = warehouse(spark, data_dir)
     return coverage.next_skill_per_seeker(seekers.latest_seeker_profiles(profiles(spark, data_dir)), w.posting_skills, w.skills)
+
+
+def near_duplicate_postings(spark, data_dir):
+    from hirescope.plans import near_duplicates
+
+    return near_duplicates.near_duplicate_postings(warehouse(spark, data_dir).postings)
