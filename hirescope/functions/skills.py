@@ -9,15 +9,31 @@ from hirescope.functions.location import map_literal
 from hirescope.vocab import SKILL_ALIASES, SKILL_CATALOG, skill_terms
 
 
-def skill_pattern(terms: dict[str, str]) -> str:
-    """One Java regex matching any term, longest first, not touching an ASCII letter or digit.
+def _escape(ch: str) -> str:
+    return ch if ch.isalnum() else "\\" + ch
+
+
+def _trie_regex(words: list[str]) -> str:
+    """Regex for a set of words as a prefix tree. At every node the longer continuations are
+    tried before stopping, so where several words fit at a position the longest one that
+    passes the following checks matches, exactly as with a longest-first alternation."""
+    ends = "" in words
+    by_first: dict[str, list[str]] = {}
+    for w in words:
+        if w:
+            by_first.setdefault(w[0], []).append(w[1:])
+    branches = [_escape(c) + _trie_regex(rest) for c, rest in sorted(by_first.items())]
+    if not branches:
+        return ""
+    body = branches[0] if len(branches) == 1 and not ends else "(?:" + "|".join(branches) + ")"
+    return body + "?" if ends else body
 
-    Alternatives are tried in order, so listing longer terms first makes the match at a
-    position the longest term that fits there; matches never overlap.
-    """
-    ordered = sorted(terms, key=lambda t: (-len(t), t))
-    alternatives = "|".join(r"\Q" + t + r"\E" for t in ordered)
-    return r"(?iu)(?<![A-Za-z0-9])(" + alternatives + r")(?![A-Za-z0-9])"
+
+def skill_pattern(terms: dict[str, str]) -> str:
+    """One Java regex matching any term (case-insensitive), not touching an ASCII letter or
+    digit on either side. At each position the longest term that fits matches, and matches
+    never overlap."""
+    return r"(?iu)(?<![A-Za-z0-9])(" + _trie_regex(sorted(terms)) + r")(?![A-Za-z0-9])"
 
 
 def extract_skills(
