@@ -1,6 +1,6 @@
 """Deduplication, the load audit and the cleaning job.
 
-"First" always means the smallest ingest_seq. Deduplication is a grouped min_by rather than a
+"First" always means the smallest ingest_seq. Deduplication is a grouped min rather than a
 window, so Spark pre-aggregates on the map side and a hot key (for example a flood of rows
 with a null posting_id) shrinks to one row per task before the shuffle.
 """
@@ -38,14 +38,17 @@ def first_rows(
 ) -> DataFrame:
     """The row with the smallest `order` for each distinct key; null keys form one group.
 
-    With `count_as`, the result also holds the number of rows each kept row stood for.
+    `order` must be unique per row (ingest_seq is). The smallest `order` per key is a
+    fixed-width hash aggregate with map-side partial results, so a hot key costs one row per
+    task; the rows are then fetched by a join on `order` itself, a key that never repeats
+    and so never skews. Downstream projections prune the columns the scan reads. With
+    `count_as`, each kept row also carries the number of rows of its key.
     """
-    cols = df.columns
-    aggs = [F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_first")]
+    aggs = [F.min(order).alias(order)]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(*keys).agg(*aggs)
-    return out.select("_first.*", *([count_as] if count_as else []))
+    firsts = df.groupBy(*keys).agg(*aggs).select(order, *([count_as] if count_as else []))
+    return df.join(firsts, order)
 
 
 def dedup_keep_first(feed: DataFrame, keys: Sequence[str] = ("posting_id",)) -> DataFrame:
