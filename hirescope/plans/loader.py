@@ -9,6 +9,7 @@ partitions, so partial output of an interrupted attempt never survives and never
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -95,9 +96,11 @@ def open_warehouse(
     return out
 
 
-def _max_id(df: DataFrame, col: str) -> int:
-    value = df.agg(F.max(col)).first()[0]
-    return int(value) if value is not None else 0
+def _max_ids(companies: DataFrame, skills: DataFrame) -> tuple[int, int]:
+    """The largest company_id and skill_id so far, read in one small job."""
+    both = companies.agg(F.max("company_id").alias("m")).unionByName(skills.agg(F.max("skill_id").alias("m")))
+    c, s = [r["m"] or 0 for r in both.collect()]
+    return int(c), int(s)
 
 
 def _write(df: DataFrame, path: str, table: str, run_id: int) -> None:
@@ -133,15 +136,15 @@ def apply_run(
     loaded = staged.where(loadable(staged))
     loads = spark.createDataFrame([(run.load_id, run.batch_id, run.run_id, run.run_timestamp)], "load_id long, batch_id long, run_id long, run_timestamp timestamp_ntz")
 
-    companies_before = existing["companies"]
+    companies_before, skills_before = existing["companies"], existing["skills"]
+    max_company, max_skill = _max_ids(companies_before, skills_before)
     new_companies = number_companies(
         company_firsts(loaded).join(companies_before.select("company_name"), "company_name", "left_anti"),
-        start=_max_id(companies_before, "company_id"),
+        start=max_company,
     )
-    skills_before = existing["skills"]
     new_skills = number_skills(
         skill_firsts(loaded).join(skills_before.select("skill_name"), "skill_name", "left_anti"),
-        start=_max_id(skills_before, "skill_id"),
+        start=max_skill,
         catalog=catalog,
     )
     new_postings = loaded.join(existing["postings"].select("posting_id"), "posting_id", "left_anti")
@@ -162,10 +165,18 @@ def apply_run(
         "posting_skills": conform(bridge_rows, schemas.POSTING_SKILLS),
         QUARANTINE: quarantine,
     }
-    for table, df in outputs.items():
-        _write(df, path, table, run.run_id)
-        if fail_after == table:
-            raise RunInterrupted(f"run {run.run_id} stopped after writing {table}")
+    if fail_after is None:
+        # Every output is computed from the staged batch and the committed tables, never from
+        # another output, so the writes are independent jobs and run side by side.
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            for done in [pool.submit(_write, df, path, table, run.run_id) for table, df in outputs.items()]:
+                done.result()
+    else:
+        # A recovery drill writes one table at a time so that it stops at an exact point.
+        for table, df in outputs.items():
+            _write(df, path, table, run.run_id)
+            if fail_after == table:
+                raise RunInterrupted(f"run {run.run_id} stopped after writing {table}")
     audit = audit_counts(kept).withColumn("batch_id", F.lit(run.batch_id).cast("long"))
     _write(conform(load_log_rows(audit, loads), schemas.LOAD_LOG), path, LOG, run.run_id)
     return True
