@@ -38,17 +38,15 @@ def first_rows(
 ) -> DataFrame:
     """The row with the smallest `order` for each distinct key; null keys form one group.
 
-    `order` must be unique per row (ingest_seq is). The smallest `order` per key is a
-    fixed-width hash aggregate with map-side partial results, so a hot key costs one row per
-    task; the rows are then fetched by a join on `order` itself, a key that never repeats
-    and so never skews. Downstream projections prune the columns the scan reads. With
-    `count_as`, each kept row also carries the number of rows of its key.
+    Each column is its own min_by(column, order) aggregate: Spark combines them on the map
+    side, so a hot key costs one partial row per task, and columns a report never uses are
+    dropped from the aggregate and from the scan. With `count_as`, each kept row also carries
+    the number of rows of its key.
     """
-    aggs = [F.min(order).alias(order)]
+    aggs = [F.min(c).alias(c) if c == order else F.min_by(c, order).alias(c) for c in df.columns if c not in keys]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    firsts = df.groupBy(*keys).agg(*aggs).select(order, *([count_as] if count_as else []))
-    return df.join(firsts, order)
+    return df.groupBy(*keys).agg(*aggs).select(*df.columns, *([count_as] if count_as else []))
 
 
 def dedup_keep_first(feed: DataFrame, keys: Sequence[str] = ("posting_id",)) -> DataFrame:
