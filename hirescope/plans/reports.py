@@ -269,3 +269,41 @@ SOURCE_BOARD_MIX_SQL = _SQL["mix"]
 CROSS_BATCH_DUPLICATES_SQL = _SQL["cross"]
 # Per batch: lines scraped before the batch's month and the largest lag in months.
 LATE_ARRIVALS_SQL = _SQL["late"]
+
+
+def _more_reference_sql() -> dict[str, str]:
+    from hirescope.functions.text import SQL_WS
+    from hirescope.operators.cleaning import FEED_SQL
+    from hirescope.vocab import FEED_COLUMNS, NA_TOKENS
+
+    differs = ",\n       ".join(
+        f"(count(DISTINCT {f}) > 1 OR (count({f}) > 0 AND count({f}) < count(*))) AS {f}_differs" for f in DIFF_FIELDS
+    )
+    conflicts = f"""
+WITH feed AS ({FEED_SQL})
+SELECT posting_id, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT batch_id) AS BIGINT) AS batches,
+       {differs}
+FROM feed WHERE posting_id IS NOT NULL GROUP BY posting_id HAVING count(*) > 1
+"""
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+    parts = []
+    for c in FEED_COLUMNS:
+        is_null = f"({c} IS NULL OR {c} IN ({tokens}))"
+        parts.append(
+            f"""SELECT '{c}' AS column_name,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {is_null}) AS BIGINT) AS nulls,
+       CAST(count(*) FILTER (WHERE NOT {is_null} AND regexp_replace({c}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g') = '') AS BIGINT) AS blanks,
+       CAST(count(DISTINCT CASE WHEN NOT {is_null} THEN {c} END) AS BIGINT) AS distinct_values,
+       CAST(max(CASE WHEN NOT {is_null} THEN length({c}) END) AS INTEGER) AS max_chars
+FROM raw_postings"""
+        )
+    profile = "\nUNION ALL\n".join(parts)
+    return {"conflicts": conflicts, "profile": profile}
+
+
+_MORE_SQL = _more_reference_sql()
+# Per posting scraped more than once: copies, batches and which fields differ.
+DUPLICATE_CONFLICTS_SQL = _MORE_SQL["conflicts"]
+# Per feed column: rows, NA-like nulls, blanks, distinct values and longest value.
+RAW_COLUMN_PROFILE_SQL = _MORE_SQL["profile"]

@@ -6,7 +6,9 @@ Each statement reads the project's tables registered as views under their own na
 from hirescope.operators.cleaning import FIRST_ROW_PER_POSTING_SQL, QUALITY_AUDIT_SQL
 from hirescope.plans.reports import (
     CROSS_BATCH_DUPLICATES_SQL,
+    DUPLICATE_CONFLICTS_SQL,
     LATE_ARRIVALS_SQL,
+    RAW_COLUMN_PROFILE_SQL,
     SOURCE_BOARD_MIX_SQL,
 )
 from hirescope.plans.seekers import LATEST_SEEKER_PROFILES_SQL
@@ -17,5 +19,7 @@ DUCKDB_SQL: dict[str, str] = {
     "source_board_mix": SOURCE_BOARD_MIX_SQL,
     "cross_batch_duplicates": CROSS_BATCH_DUPLICATES_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
+    "duplicate_conflicts": DUPLICATE_CONFLICTS_SQL,
+    "raw_column_profile": RAW_COLUMN_PROFILE_SQL,
     "latest_seeker_profiles": LATEST_SEEKER_PROFILES_SQL,
 }
