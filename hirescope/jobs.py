@@ -34,9 +34,10 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_seeker_profiles(spark, table_path(data_dir, "seeker_profiles"))
 
 
-def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse that loading every committed run of the schedule leaves."""
-    return warehouse_state(raw(spark, data_dir), schedule(spark, data_dir))
+def warehouse(spark: SparkSession, data_dir: str, stage: bool = False) -> Warehouse:
+    """The warehouse that loading every committed run of the schedule leaves; with `stage`
+    the cleaned rows are checkpointed once for jobs that use several tables."""
+    return warehouse_state(raw(spark, data_dir), schedule(spark, data_dir), stage=stage)
 
 
 def one_load(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -215,7 +216,7 @@ def sql_views(spark, data_dir):
 def warehouse_roundtrip(spark, data_dir):
     """Write the five typed tables to a fresh folder and summarise them as read back."""
     path = scratch_path(spark, "warehouse")
-    table_io.write_tables(warehouse(spark, data_dir).tables(), path)
+    table_io.write_tables(warehouse(spark, data_dir, stage=True).tables(), path)
     return table_io.table_summary(table_io.read_tables(spark, path))
 
 
@@ -277,7 +278,7 @@ def dashboard_refresh(spark, data_dir):
     """Write the warehouse once, rebuild every dashboard dataset from it and return the
     headline KPI card."""
     root = scratch_path(spark, "dashboard")
-    table_io.write_tables(warehouse(spark, data_dir).tables(), f"{root}/warehouse")
+    table_io.write_tables(warehouse(spark, data_dir, stage=True).tables(), f"{root}/warehouse")
     t = table_io.read_tables(spark, f"{root}/warehouse")
     postings, bridge, skills, log = t["postings"], t["posting_skills"], t["skills"], t["load_log"]
     pairs = analytics.skill_cooccurrence(bridge, skills)

@@ -89,12 +89,18 @@ def _assemble(loaded: DataFrame, audits: DataFrame, loads: DataFrame, catalog: d
     )
 
 
-def warehouse_state(raw: DataFrame, schedule: DataFrame, catalog: dict[str, str] = SKILL_CATALOG) -> Warehouse:
+def warehouse_state(
+    raw: DataFrame, schedule: DataFrame, catalog: dict[str, str] = SKILL_CATALOG, stage: bool = False
+) -> Warehouse:
     """The tables left by applying every committed run of `schedule` in run_id order.
 
     A run loads all feed rows of its batch as one feed: first row per posting_id, rows
     without id or title left out, insert-only. A failed run leaves nothing; re-running a
     batch adds only its load_log row.
+
+    With `stage`, the deduplicated and parsed rows are checkpointed once into the session's
+    checkpoint folder, so jobs that write or read several tables derive them all from that
+    copy instead of recomputing the feed for each.
     """
     loads = committed_runs(schedule)
     batch_first = loads.groupBy("batch_id").agg(F.min("load_id").alias("load_id"))
@@ -102,7 +108,12 @@ def warehouse_state(raw: DataFrame, schedule: DataFrame, catalog: dict[str, str]
     audits = audit_counts(kept, group_by=["batch_id"])
     # The schedule is small and fixed, so the batch-to-load map is broadcast.
     tagged = kept.join(F.broadcast(batch_first), "batch_id")
-    loaded = clean_kept(tagged.where(loadable(tagged)).drop("copies"))
+    if stage:
+        tagged = clean_kept(tagged).checkpoint()
+        audits = audit_counts(tagged, group_by=["batch_id"])
+        loaded = tagged.where(loadable(tagged)).drop("copies")
+    else:
+        loaded = clean_kept(tagged.where(loadable(tagged)).drop("copies"))
     wh = _assemble(loaded, audits, loads, catalog)
     wh.rejected = tagged.where(~loadable(tagged)).drop("copies")
     return wh

@@ -90,3 +90,12 @@ def test_loader_resumes_and_hides_failed_runs(spark, data_root, workdir):
         assert _as_set(got, cols) == _as_set(expected[name], cols), name
     again = loader.load_warehouse(spark, raw, schedule, workdir)
     assert again["load_log"].count() == len(expected["load_log"])
+
+
+def test_staged_warehouse_state_matches_model(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    expected = model.load(_feed(data_dir), _schedule(data_dir))
+    wh = jobs.warehouse(spark, data_dir, stage=True)
+    for name, df in wh.tables().items():
+        got, cols = _spark_rows(df)
+        assert _as_set(got, cols) == _as_set(expected[name], cols), name
