@@ -31,3 +31,26 @@ def parse_salary(col: Column) -> Column:
     first = F.get(nums, 0).cast("double")
     second = F.coalesce(F.get(nums, 1).cast("double"), first)
     return F.struct(F.least(first, second).alias("salary_min_lpa"), F.greatest(first, second).alias("salary_max_lpa"))
+
+
+def _sql_pay(col: str) -> str:
+    cleaned = col
+    for noise in PAY_NOISE:
+        cleaned = f"replace({cleaned}, '{noise}', '')"
+    return f"regexp_extract_all({cleaned}, '{NUMBER}')"
+
+
+def _parse_salaries_sql() -> str:
+    from hirescope.functions.text import sql_feed
+
+    return f"""
+WITH nums AS (SELECT ingest_seq, salary_range, {_sql_pay('salary_range')} AS n FROM ({sql_feed()}))
+SELECT ingest_seq, salary_range,
+       least(CAST(n[1] AS DOUBLE), CAST(coalesce(n[2], n[1]) AS DOUBLE)) AS salary_min_lpa,
+       greatest(CAST(n[1] AS DOUBLE), CAST(coalesce(n[2], n[1]) AS DOUBLE)) AS salary_max_lpa
+FROM nums
+"""
+
+
+# The pay bounds of every feed row, as reference SQL.
+PARSE_SALARIES_SQL = _parse_salaries_sql()

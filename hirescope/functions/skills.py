@@ -53,3 +53,15 @@ def extract_skills(
 def skill_category(col: Column, catalog: dict[str, str] = SKILL_CATALOG) -> Column:
     """Category of a canonical skill name, matched exactly; 'Other' for anything else."""
     return F.coalesce(F.try_element_at(map_literal(catalog), col), F.lit("Other"))
+
+
+def _categorize_sql() -> str:
+    cases = " ".join(f"WHEN '{name}' THEN '{cat}'" for name, cat in SKILL_CATALOG.items())
+    return f"""
+WITH names AS (SELECT DISTINCT s AS skill_name FROM (SELECT unnest(skills) AS s FROM seeker_profiles) WHERE s IS NOT NULL)
+SELECT skill_name, CASE skill_name {cases} ELSE 'Other' END AS skill_category FROM names
+"""
+
+
+# Each distinct skill a seeker lists, with its category, as reference SQL.
+CATEGORIZE_SKILLS_SQL = _categorize_sql()

@@ -63,3 +63,11 @@ SQL_WS = r"[\t\n\x{0B}\x{0C}\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A
 def sql_is_blank(col: str) -> str:
     """SQL text of is_blank for reference queries."""
     return f"({col} IS NULL OR regexp_replace({col}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g') = '')"
+
+
+def sql_feed(table: str = "raw_postings") -> str:
+    """SQL text of the feed with NA tokens nulled, for reference queries."""
+    from hirescope.vocab import FEED_COLUMNS
+
+    fields = ",\n       ".join(f"{sql_na_null(c)} AS {c}" for c in FEED_COLUMNS)
+    return f"SELECT ingest_seq, batch_id, scraped_at,\n       {fields}\nFROM {table}"

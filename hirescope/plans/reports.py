@@ -307,3 +307,29 @@ _MORE_SQL = _more_reference_sql()
 DUPLICATE_CONFLICTS_SQL = _MORE_SQL["conflicts"]
 # Per feed column: rows, NA-like nulls, blanks, distinct values and longest value.
 RAW_COLUMN_PROFILE_SQL = _MORE_SQL["profile"]
+
+
+def _kept_row_sql() -> dict[str, str]:
+    from hirescope.functions.salary import PARSE_SALARIES_SQL
+    from hirescope.operators.cleaning import FIRST_ROW_PER_POSTING_SQL
+
+    quarantine = f"""
+WITH kept AS ({FIRST_ROW_PER_POSTING_SQL})
+SELECT ingest_seq, 'posting_id null' AS reason, posting_id, title, batch_id FROM kept WHERE posting_id IS NULL
+UNION ALL
+SELECT ingest_seq, 'title null' AS reason, posting_id, title, batch_id FROM kept WHERE title IS NULL
+"""
+    overflow = f"""
+WITH kept AS ({FIRST_ROW_PER_POSTING_SQL}), pay AS ({PARSE_SALARIES_SQL})
+SELECT kept.ingest_seq, kept.posting_id, kept.salary_range, pay.salary_min_lpa, pay.salary_max_lpa
+FROM kept JOIN pay USING (ingest_seq)
+WHERE pay.salary_min_lpa > {MAX_PAY_LPA} OR pay.salary_max_lpa > {MAX_PAY_LPA}
+"""
+    return {"quarantine": quarantine, "overflow": overflow}
+
+
+_KEPT_SQL = _kept_row_sql()
+# Kept feed rows a load cannot insert, one row per reason.
+QUARANTINE_SQL = _KEPT_SQL["quarantine"]
+# Kept feed rows whose parsed pay exceeds numeric(5,2).
+SALARY_OVERFLOW_SQL = _KEPT_SQL["overflow"]

@@ -3,12 +3,16 @@
 Each statement reads the project's tables registered as views under their own names.
 """
 
+from hirescope.functions.salary import PARSE_SALARIES_SQL
+from hirescope.functions.skills import CATEGORIZE_SKILLS_SQL
 from hirescope.operators.cleaning import FIRST_ROW_PER_POSTING_SQL, QUALITY_AUDIT_SQL
 from hirescope.plans.reports import (
     CROSS_BATCH_DUPLICATES_SQL,
     DUPLICATE_CONFLICTS_SQL,
     LATE_ARRIVALS_SQL,
+    QUARANTINE_SQL,
     RAW_COLUMN_PROFILE_SQL,
+    SALARY_OVERFLOW_SQL,
     SOURCE_BOARD_MIX_SQL,
 )
 from hirescope.plans.seekers import LATEST_SEEKER_PROFILES_SQL
@@ -21,5 +25,9 @@ DUCKDB_SQL: dict[str, str] = {
     "late_arrivals": LATE_ARRIVALS_SQL,
     "duplicate_conflicts": DUPLICATE_CONFLICTS_SQL,
     "raw_column_profile": RAW_COLUMN_PROFILE_SQL,
+    "parse_salaries": PARSE_SALARIES_SQL,
+    "categorize_skills": CATEGORIZE_SKILLS_SQL,
+    "quarantine_bad_rows": QUARANTINE_SQL,
+    "salary_overflow_report": SALARY_OVERFLOW_SQL,
     "latest_seeker_profiles": LATEST_SEEKER_PROFILES_SQL,
 }
