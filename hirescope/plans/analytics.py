@@ -204,3 +204,49 @@ def skill_gap_flat(flat_skills: DataFrame, profile: Iterable[str] = DEFAULT_PROF
     top = top_skills_flat(flat_skills, limit).withColumnRenamed("n", "demand_count")
     held = F.col("skill_name").isin(_profile_list(profile))
     return top.select("skill_name", "demand_count", F.when(held, "Already have").otherwise("GAP").alias("status"))
+
+
+def _skill_sql() -> dict[str, str]:
+    from hirescope.functions.text import sql_feed
+    from hirescope.vocab import SKILL_CATALOG, skill_terms
+
+    terms = skill_terms()
+    # RE2 has no lookbehind: with '_' turned into '#', \b marks exactly an edge of an ASCII
+    # letter or digit. Alternatives are longest first, so the longest fitting term wins.
+    alternation = "|".join(sorted(terms, key=lambda t: (-len(t), t)))
+    pattern = rf"(?i)\b({alternation})\b"
+    canon = " ".join(f"WHEN '{t}' THEN '{n}'" for t, n in terms.items())
+    cats = " ".join(f"WHEN '{n}' THEN '{c}'" for n, c in SKILL_CATALOG.items())
+
+    def found(rows: str) -> str:
+        return f"""SELECT DISTINCT posting_id, CASE lower(m) {canon} END AS skill_name
+FROM (SELECT posting_id, unnest(regexp_extract_all(replace(description, '_', '#'), '{pattern}', 1)) AS m FROM {rows})"""
+
+    ranked_kept = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY ingest_seq) AS rn FROM feed) WHERE rn = 1)"""
+    top = f"""
+WITH feed AS ({sql_feed()}),
+runs AS (SELECT DISTINCT batch_id FROM load_schedule WHERE outcome = 'committed'),
+kept AS (SELECT * FROM {ranked_kept.format(keys="batch_id, posting_id")} k
+         WHERE posting_id IS NOT NULL AND title IS NOT NULL AND batch_id IN (SELECT batch_id FROM runs)),
+bridge AS ({found("kept")})
+SELECT skill_name, CASE skill_name {cats} ELSE 'Other' END AS skill_category,
+       CAST(count(*) AS BIGINT) AS postings_mentioning
+FROM bridge GROUP BY skill_name ORDER BY postings_mentioning DESC, skill_name LIMIT 20
+"""
+    flat = f"""
+WITH feed AS ({sql_feed()}),
+kept AS {ranked_kept.format(keys="posting_id")},
+found AS (SELECT CASE lower(m) {canon} END AS skill_name, ingest_seq
+          FROM (SELECT ingest_seq, unnest(regexp_extract_all(replace(description, '_', '#'), '{pattern}', 1)) AS m FROM kept)),
+flat_skills AS (SELECT DISTINCT ingest_seq, skill_name FROM found)
+SELECT skill_name, CAST(count(*) AS BIGINT) AS n FROM flat_skills
+GROUP BY skill_name ORDER BY n DESC, skill_name LIMIT 10
+"""
+    return {"top": top, "flat": flat}
+
+
+_SKILL_SQL = _skill_sql()
+# The 20 skills on most postings of the loaded warehouse.
+TOP_SKILLS_SQL = _SKILL_SQL["top"]
+# The 10 skills with most rows in the flat extract.
+TOP_SKILLS_FLAT_SQL = _SKILL_SQL["flat"]

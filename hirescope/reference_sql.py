@@ -6,6 +6,7 @@ Each statement reads the project's tables registered as views under their own na
 from hirescope.functions.salary import PARSE_SALARIES_SQL
 from hirescope.functions.skills import CATEGORIZE_SKILLS_SQL
 from hirescope.operators.cleaning import FIRST_ROW_PER_POSTING_SQL, QUALITY_AUDIT_SQL
+from hirescope.plans.analytics import TOP_SKILLS_FLAT_SQL, TOP_SKILLS_SQL
 from hirescope.plans.reports import (
     CROSS_BATCH_DUPLICATES_SQL,
     DUPLICATE_CONFLICTS_SQL,
@@ -29,5 +30,7 @@ DUCKDB_SQL: dict[str, str] = {
     "categorize_skills": CATEGORIZE_SKILLS_SQL,
     "quarantine_bad_rows": QUARANTINE_SQL,
     "salary_overflow_report": SALARY_OVERFLOW_SQL,
+    "top_skills": TOP_SKILLS_SQL,
+    "top_skills_flat": TOP_SKILLS_FLAT_SQL,
     "latest_seeker_profiles": LATEST_SEEKER_PROFILES_SQL,
 }
