@@ -250,3 +250,67 @@ _SKILL_SQL = _skill_sql()
 TOP_SKILLS_SQL = _SKILL_SQL["top"]
 # The 10 skills with most rows in the flat extract.
 TOP_SKILLS_FLAT_SQL = _SKILL_SQL["flat"]
+
+
+def _more_skill_sql() -> dict[str, str]:
+    from hirescope.functions.text import sql_feed
+    from hirescope.vocab import DEFAULT_PROFILE, SKILL_CATALOG, skill_terms
+
+    terms = skill_terms()
+    alternation = "|".join(sorted(terms, key=lambda t: (-len(t), t)))
+    pattern = rf"(?i)\b({alternation})\b"
+    canon = " ".join(f"WHEN '{t}' THEN '{n}'" for t, n in terms.items())
+    cats = " ".join(f"WHEN '{n}' THEN '{c}'" for n, c in SKILL_CATALOG.items())
+    matches = f"regexp_extract_all(replace(description, '_', '#'), '{pattern}', 1)"
+    profile = ", ".join(f"'{p}'" for p in DEFAULT_PROFILE)
+    warehouse_bridge = f"""
+WITH feed AS ({sql_feed()}),
+runs AS (SELECT DISTINCT batch_id FROM load_schedule WHERE outcome = 'committed'),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, posting_id ORDER BY ingest_seq) AS rn FROM feed)
+         WHERE rn = 1 AND posting_id IS NOT NULL AND title IS NOT NULL AND batch_id IN (SELECT batch_id FROM runs)),
+bridge AS (SELECT DISTINCT posting_id, CASE lower(m) {canon} END AS skill_name
+           FROM (SELECT posting_id, unnest({matches}) AS m FROM kept))"""
+    return {
+        "extract": f"""
+SELECT ingest_seq,
+       coalesce(list_sort(list_distinct(list_transform({matches}, lambda m: CASE lower(m) {canon} END))), []::VARCHAR[]) AS skills_found
+FROM ({sql_feed()})
+""",
+        "dim": f"""
+WITH feed AS ({sql_feed()}),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY ingest_seq) AS rn FROM feed)
+         WHERE rn = 1 AND posting_id IS NOT NULL AND title IS NOT NULL),
+names AS (SELECT DISTINCT CASE lower(m) {canon} END AS skill_name FROM (SELECT unnest({matches}) AS m FROM kept))
+SELECT CAST(row_number() OVER (ORDER BY skill_name) AS BIGINT) AS skill_id, skill_name,
+       CASE skill_name {cats} ELSE 'Other' END AS skill_category
+FROM names
+""",
+        "rank": f"""{warehouse_bridge},
+demand AS (SELECT skill_name, CAST(count(*) AS BIGINT) AS demand FROM bridge GROUP BY skill_name)
+SELECT skill_name, demand, CAST(rank() OVER (ORDER BY demand DESC) AS BIGINT) AS demand_rank FROM demand
+""",
+        "gap": f"""{warehouse_bridge},
+demand AS (SELECT skill_name, CAST(count(*) AS BIGINT) AS demand_count FROM bridge GROUP BY skill_name
+           ORDER BY demand_count DESC, skill_name LIMIT 15)
+SELECT skill_name, demand_count,
+       CASE WHEN skill_name IN ({profile}) THEN 'Already have' ELSE 'GAP - not yet on resume' END AS status
+FROM demand
+""",
+        "category": f"""{warehouse_bridge}
+SELECT CASE skill_name {cats} ELSE 'Other' END AS skill_category, skill_name, CAST(count(*) AS BIGINT) AS mentions
+FROM bridge GROUP BY ROLLUP (CASE skill_name {cats} ELSE 'Other' END, skill_name)
+""",
+    }
+
+
+_MORE_SKILL_SQL = _more_skill_sql()
+# The canonical skills found in every feed row's description.
+EXTRACT_SKILLS_SQL = _MORE_SKILL_SQL["extract"]
+# The skills of one load of the whole feed, numbered by name.
+DIM_SKILLS_SQL = _MORE_SKILL_SQL["dim"]
+# Every warehouse skill with its demand and rank; ties share a rank.
+SKILL_DEMAND_RANK_SQL = _MORE_SKILL_SQL["rank"]
+# The 15 most demanded skills marked against the default profile.
+SKILL_GAP_SQL = _MORE_SKILL_SQL["gap"]
+# Mentions per skill and category with subtotals and a grand total.
+SKILL_CATEGORY_DEMAND_SQL = _MORE_SKILL_SQL["category"]

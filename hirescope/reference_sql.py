@@ -6,7 +6,15 @@ Each statement reads the project's tables registered as views under their own na
 from hirescope.functions.salary import PARSE_SALARIES_SQL
 from hirescope.functions.skills import CATEGORIZE_SKILLS_SQL
 from hirescope.operators.cleaning import FIRST_ROW_PER_POSTING_SQL, QUALITY_AUDIT_SQL
-from hirescope.plans.analytics import TOP_SKILLS_FLAT_SQL, TOP_SKILLS_SQL
+from hirescope.plans.analytics import (
+    DIM_SKILLS_SQL,
+    EXTRACT_SKILLS_SQL,
+    SKILL_CATEGORY_DEMAND_SQL,
+    SKILL_DEMAND_RANK_SQL,
+    SKILL_GAP_SQL,
+    TOP_SKILLS_FLAT_SQL,
+    TOP_SKILLS_SQL,
+)
 from hirescope.plans.reports import (
     CROSS_BATCH_DUPLICATES_SQL,
     DUPLICATE_CONFLICTS_SQL,
@@ -32,5 +40,10 @@ DUCKDB_SQL: dict[str, str] = {
     "salary_overflow_report": SALARY_OVERFLOW_SQL,
     "top_skills": TOP_SKILLS_SQL,
     "top_skills_flat": TOP_SKILLS_FLAT_SQL,
+    "extract_skills": EXTRACT_SKILLS_SQL,
+    "dim_skills": DIM_SKILLS_SQL,
+    "skill_demand_rank": SKILL_DEMAND_RANK_SQL,
+    "skill_gap": SKILL_GAP_SQL,
+    "skill_category_demand": SKILL_CATEGORY_DEMAND_SQL,
     "latest_seeker_profiles": LATEST_SEEKER_PROFILES_SQL,
 }
