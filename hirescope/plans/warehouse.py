@@ -131,3 +131,49 @@ def single_load_warehouse(feed: DataFrame, run_timestamp: str, catalog: dict[str
     wh = _assemble(loaded, audits, loads, catalog)
     wh.rejected = kept.where(~loadable(kept)).drop("copies")
     return wh
+
+
+def _load_log_sql() -> str:
+    from hirescope.functions.text import sql_feed, sql_is_blank
+
+    return f"""
+WITH feed AS ({sql_feed()}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY batch_id, posting_id ORDER BY ingest_seq) AS rn FROM feed),
+audit AS (
+  SELECT batch_id, count(*) AS rows_in_raw, count(*) FILTER (WHERE rn = 1) AS rows_after_dedup,
+         count(*) FILTER (WHERE rn = 1 AND {sql_is_blank('salary_range')}) AS rows_missing_salary,
+         count(*) FILTER (WHERE rn = 1 AND {sql_is_blank('description')}) AS rows_missing_description
+  FROM ranked GROUP BY batch_id),
+runs AS (SELECT batch_id, run_timestamp, row_number() OVER (ORDER BY run_id) AS load_id
+         FROM load_schedule WHERE outcome = 'committed')
+SELECT CAST(load_id AS BIGINT) AS load_id, run_timestamp,
+       CAST(coalesce(rows_in_raw, 0) AS BIGINT) AS rows_in_raw,
+       CAST(coalesce(rows_after_dedup, 0) AS BIGINT) AS rows_after_dedup,
+       CAST(coalesce(rows_in_raw, 0) - coalesce(rows_after_dedup, 0) AS BIGINT) AS duplicates_removed,
+       CAST(coalesce(rows_missing_salary, 0) AS BIGINT) AS rows_missing_salary,
+       CAST(coalesce(rows_missing_description, 0) AS BIGINT) AS rows_missing_description,
+       'Automated ETL run' AS notes
+FROM runs LEFT JOIN audit USING (batch_id)
+"""
+
+
+def _pct_sql(part: str, total: str) -> str:
+    """100 * part / total rounded half away from zero to two places, in integer arithmetic."""
+    return f"CASE WHEN {total} > 0 THEN ((20000 * {part} + {total}) // (2 * {total})) / 100.0 END"
+
+
+# One audit row per committed run, as reference SQL.
+LOAD_LOG_SQL = _load_log_sql()
+# The audit history with the duplicate percentage.
+LOAD_QUALITY_SQL = f"""
+SELECT run_timestamp, rows_in_raw, duplicates_removed, {_pct_sql('duplicates_removed', 'rows_in_raw')} AS dupe_pct,
+       rows_missing_salary, rows_missing_description
+FROM ({LOAD_LOG_SQL})
+"""
+# Per run: duplicates removed and the shares of kept rows missing pay or description.
+MISSING_RATE_TREND_SQL = f"""
+SELECT run_timestamp, duplicates_removed,
+       {_pct_sql('rows_missing_salary', 'rows_after_dedup')} AS missing_salary_pct,
+       {_pct_sql('rows_missing_description', 'rows_after_dedup')} AS missing_description_pct
+FROM ({LOAD_LOG_SQL})
+"""

@@ -25,6 +25,7 @@ from hirescope.plans.reports import (
     SOURCE_BOARD_MIX_SQL,
 )
 from hirescope.plans.seekers import LATEST_SEEKER_PROFILES_SQL
+from hirescope.plans.warehouse import LOAD_LOG_SQL, LOAD_QUALITY_SQL, MISSING_RATE_TREND_SQL
 
 DUCKDB_SQL: dict[str, str] = {
     "dedup_keep_first": FIRST_ROW_PER_POSTING_SQL,
@@ -45,5 +46,8 @@ DUCKDB_SQL: dict[str, str] = {
     "skill_demand_rank": SKILL_DEMAND_RANK_SQL,
     "skill_gap": SKILL_GAP_SQL,
     "skill_category_demand": SKILL_CATEGORY_DEMAND_SQL,
+    "load_log": LOAD_LOG_SQL,
+    "load_quality": LOAD_QUALITY_SQL,
+    "missing_rate_trend": MISSING_RATE_TREND_SQL,
     "latest_seeker_profiles": LATEST_SEEKER_PROFILES_SQL,
 }
