@@ -136,3 +136,35 @@ def missing_rate_trend(load_log: DataFrame) -> DataFrame:
         pct_half_up(F.col("rows_missing_salary"), F.col("rows_after_dedup")).alias("missing_salary_pct"),
         pct_half_up(F.col("rows_missing_description"), F.col("rows_after_dedup")).alias("missing_description_pct"),
     ).orderBy("run_timestamp")
+
+
+def _kpi_sql() -> dict[str, str]:
+    from hirescope.functions.salary import NUMBER, PAY_NOISE
+    from hirescope.functions.text import sql_feed
+    from hirescope.vocab import MAX_PAY_LPA
+
+    cleaned = "salary_range"
+    for noise in PAY_NOISE:
+        cleaned = f"replace({cleaned}, '{noise}', '')"
+    postings = f"""
+WITH feed AS ({sql_feed()}),
+runs AS (SELECT batch_id, min(run_id) AS first_run FROM load_schedule WHERE outcome = 'committed' GROUP BY batch_id),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, posting_id ORDER BY ingest_seq) AS rn FROM feed)
+         WHERE rn = 1 AND posting_id IS NOT NULL AND title IS NOT NULL),
+loaded AS (SELECT kept.*, runs.first_run FROM kept JOIN runs USING (batch_id)),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY first_run) AS k FROM loaded) WHERE k = 1),
+pay AS (SELECT posting_id, regexp_extract_all({cleaned}, '{NUMBER}') AS n FROM firsts),
+bounds AS (SELECT posting_id, least(CAST(n[1] AS DOUBLE), CAST(coalesce(n[2], n[1]) AS DOUBLE)) AS lo,
+                  greatest(CAST(n[1] AS DOUBLE), CAST(coalesce(n[2], n[1]) AS DOUBLE)) AS hi FROM pay)"""
+    disclosed = f"count(*) FILTER (WHERE hi IS NOT NULL AND hi <= {MAX_PAY_LPA} AND lo <= {MAX_PAY_LPA})"
+    return {
+        "total": f"{postings}\nSELECT CAST(count(*) AS BIGINT) AS total_postings FROM bounds",
+        "rate": f"{postings}\nSELECT CASE WHEN count(*) > 0 THEN {disclosed} / count(*) END AS salary_disclosure_rate FROM bounds",
+    }
+
+
+_KPI_SQL = _kpi_sql()
+# Postings in the loaded warehouse.
+TOTAL_POSTINGS_SQL = _KPI_SQL["total"]
+# Share of warehouse postings with a maximum pay that fits numeric(5,2).
+SALARY_DISCLOSURE_RATE_SQL = _KPI_SQL["rate"]

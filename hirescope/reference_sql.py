@@ -24,6 +24,7 @@ from hirescope.plans.reports import (
     SALARY_OVERFLOW_SQL,
     SOURCE_BOARD_MIX_SQL,
 )
+from hirescope.plans.measures import SALARY_DISCLOSURE_RATE_SQL, TOTAL_POSTINGS_SQL
 from hirescope.plans.seekers import LATEST_SEEKER_PROFILES_SQL
 from hirescope.plans.warehouse import LOAD_LOG_SQL, LOAD_QUALITY_SQL, MISSING_RATE_TREND_SQL
 
@@ -49,5 +50,7 @@ DUCKDB_SQL: dict[str, str] = {
     "load_log": LOAD_LOG_SQL,
     "load_quality": LOAD_QUALITY_SQL,
     "missing_rate_trend": MISSING_RATE_TREND_SQL,
+    "total_postings": TOTAL_POSTINGS_SQL,
+    "salary_disclosure_rate": SALARY_DISCLOSURE_RATE_SQL,
     "latest_seeker_profiles": LATEST_SEEKER_PROFILES_SQL,
 }
