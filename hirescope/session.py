@@ -17,7 +17,7 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (spark.checkpoint.dir).
+    """The cluster's shared checkpoint folder: spark.checkpoint.dir, or the session's checkpoint folder.
 
     Written intermediate tables and streaming progress live under it, so they survive the
     loss of an executor. The session must name it; jobs never fall back to a local folder.
@@ -25,6 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None
     )
+    root = root or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return root.rstrip("/")
