@@ -146,7 +146,8 @@ def jaccard_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
 
     keys = docs.mapInArrow(write_keys, "key long, doc_id long")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("star"), F.max("doc_id").alias("last")).where("star < last")
-    met = keys.join(shared.select("key", "star"), "key").select("star", "doc_id").distinct()
+    # Saved, so that the join shuffles both sides anew and Spark can split the partition of a very common key.
+    met = keys.join(saved(shared.select("key", "star"), "keys"), "key").select("star", "doc_id").distinct()
     # Of equal sets, the document with the smallest id stands for all; it is the smallest in its lists, too.
     of_copies = saved(of_copies, "copies")
     met = saved(met.join(of_copies.where("a <> b").select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "stars")

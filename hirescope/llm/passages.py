@@ -136,7 +136,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
     seeds = docs.mapInArrow(write_seeds, "seed long, doc_id long, place int")
     firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
     firsts = firsts.where("first.doc_id < last").select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
-    matches = seeds.join(firsts, "seed").where("doc_id <> source_id")
+    # Saved, so that the join shuffles both sides anew and Spark can split the partition of a very common seed.
+    matches = seeds.join(saved(firsts, "seeds"), "seed").where("doc_id <> source_id")
     pairs = matches.groupBy("doc_id", "source_id").agg(F.sort_array(F.collect_set(F.struct("place", "source_place"))).alias("matches"))
 
     def write_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,8 +173,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
     blocks = docs.select("doc_id", "text", id_slot().alias("slot")).mapInArrow(write_blocks, "id long, block int, words binary")
     reach = lambda side: F.explode(
         F.sequence(
-            F.floor(F.greatest(F.element_at(side, 1) - MARGIN - min_words, F.lit(0)) / BLOCK_WORDS).cast("int"),
-            F.floor((F.element_at(side, -1) + MARGIN + min_words) / BLOCK_WORDS).cast("int"),
+            F.floor(F.greatest(F.element_at(side, 1) - MARGIN, F.lit(0)) / BLOCK_WORDS).cast("int"),
+            F.floor((F.element_at(side, -1) + MARGIN) / BLOCK_WORDS).cast("int"),
         )
     )
     chain = ("doc_id", "source_id", "start")

@@ -41,7 +41,7 @@ def features(texts: Texts) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     starts, ends = texts.offsets[:-1], texts.offsets[1:]
     return [
         (_bucket(words.hashes), first, end),
-        (_bucket(pairs), first, np.maximum(first, end - 1)),
+        (_bucket(pairs), np.minimum(first, len(pairs)), np.minimum(np.maximum(first, end - 1), len(pairs))),
         (_bucket(grams * np.uint64(0x9E3779B97F4A7C15)), starts, np.maximum(starts, ends - GRAM_BYTES + 1)),
     ]
 
