@@ -201,7 +201,7 @@ def skill_category_demand(spark, data_dir):
 
 
 def cooccurrence_matrix(spark, data_dir):
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir, stage=True)
     return measures.cooccurrence_matrix(analytics.skill_cooccurrence(w.posting_skills, w.skills))
 
 
@@ -232,20 +232,20 @@ def flat_extract(spark, data_dir):
 
 
 def top_skills_flat(spark, data_dir):
-    return analytics.top_skills_flat(_flat(spark, data_dir)["flat_skills"])
+    return analytics.top_skills_flat(table_io.flat_tables(cleaned(spark, data_dir))["flat_skills"])
 
 
 def top_paying_skills(spark, data_dir):
-    flat = _flat(spark, data_dir)
+    flat = table_io.flat_tables(cleaned(spark, data_dir))
     return analytics.top_paying_skills(flat["flat_postings"], flat["flat_skills"])
 
 
 def location_counts(spark, data_dir):
-    return analytics.location_counts(_flat(spark, data_dir)["flat_postings"])
+    return analytics.location_counts(table_io.flat_tables(cleaned(spark, data_dir))["flat_postings"])
 
 
 def skill_gap_flat(spark, data_dir):
-    return analytics.skill_gap_flat(_flat(spark, data_dir)["flat_skills"])
+    return analytics.skill_gap_flat(table_io.flat_tables(cleaned(spark, data_dir))["flat_skills"])
 
 
 def quickstart_report(spark, data_dir):
@@ -462,7 +462,7 @@ def skill_monthly_demand(spark, data_dir):
 def skill_mom_growth(spark, data_dir):
     from hirescope.plans import trends
 
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir, stage=True)
     return trends.skill_mom_growth(w.postings, w.posting_skills, w.skills)
 
 
@@ -476,7 +476,7 @@ def salary_by_location_skill(spark, data_dir):
 def company_skill_mix(spark, data_dir):
     from hirescope.plans import trends
 
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir, stage=True)
     return trends.company_skill_mix(w.postings, w.posting_skills, w.skills, w.companies)
 
 
@@ -490,7 +490,7 @@ def location_top_skills(spark, data_dir):
 def company_hiring_leaderboard(spark, data_dir):
     from hirescope.plans import trends
 
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir, stage=True)
     return trends.company_hiring_leaderboard(w.postings, w.companies)
 
 
@@ -519,14 +519,14 @@ def top_paying_skill_pairs(spark, data_dir):
 def frequent_skill_sets(spark, data_dir):
     from hirescope.plans import associations
 
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir, stage=True)
     return associations.frequent_skill_sets(w.postings, w.posting_skills, w.skills)
 
 
 def skill_pair_lift(spark, data_dir):
     from hirescope.plans import associations
 
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir, stage=True)
     return associations.skill_pair_lift(w.postings, w.posting_skills, w.skills)
 
 
@@ -573,14 +573,14 @@ def approx_salary_percentiles_by_location(spark, data_dir):
 def skill_salary_premium_model(spark, data_dir):
     from hirescope.plans import models
 
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir, stage=True)
     return models.skill_salary_premium_model(w.postings, w.posting_skills, w.skills)
 
 
 def salary_imputation(spark, data_dir):
     from hirescope.plans import models
 
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir, stage=True)
     coef = models.skill_salary_premium_model(w.postings, w.posting_skills, w.skills)
     return models.salary_imputation(w.postings, w.posting_skills, w.skills, coef)
 

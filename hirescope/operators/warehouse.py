@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hirescope import schemas
 from hirescope.functions import skill_category
+from hirescope.operators.cleaning import first_rows
 from hirescope.operators.numbering import DEFAULT_BUCKET_WIDTH, sequential_ids
 from hirescope.vocab import MAX_PAY_LPA, SKILL_CATALOG
 
@@ -81,12 +82,7 @@ def checked_pay(col: Column, other: Column) -> Column:
 
 def first_postings(loaded: DataFrame) -> DataFrame:
     """The first loaded row of each posting_id (one per load at most, so load_id decides)."""
-    cols = [c for c in loaded.columns if c != "posting_id"]
-    return (
-        loaded.groupBy("posting_id")
-        .agg(F.min_by(F.struct(*cols), F.col("load_id")).alias("r"))
-        .select("posting_id", "r.*")
-    )
+    return first_rows(loaded, order="load_id")
 
 
 def shape_postings(firsts: DataFrame, companies: DataFrame, loads: DataFrame) -> DataFrame:

@@ -177,7 +177,7 @@ def apply_run(
             _write(df, path, table, run.run_id)
             if fail_after == table:
                 raise RunInterrupted(f"run {run.run_id} stopped after writing {table}")
-    audit = audit_counts(kept).withColumn("batch_id", F.lit(run.batch_id).cast("long"))
+    audit = audit_counts(staged).withColumn("batch_id", F.lit(run.batch_id).cast("long"))
     _write(conform(load_log_rows(audit, loads), schemas.LOAD_LOG), path, LOG, run.run_id)
     return True
 

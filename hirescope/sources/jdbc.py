@@ -11,20 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import schemas
 
-# Column types and keys of the five tables in portable SQL.
+# Column types and keys of the five tables. TEXT holds strings of any length.
 TABLE_DDL = {
-    "companies": "company_id BIGINT NOT NULL PRIMARY KEY, company_name VARCHAR(1000) NOT NULL",
-    "skills": "skill_id BIGINT NOT NULL PRIMARY KEY, skill_name VARCHAR(200) NOT NULL, skill_category VARCHAR(200)",
+    "companies": "company_id BIGINT NOT NULL PRIMARY KEY, company_name TEXT NOT NULL",
+    "skills": "skill_id BIGINT NOT NULL PRIMARY KEY, skill_name TEXT NOT NULL, skill_category TEXT",
     "postings": (
-        "posting_id VARCHAR(200) NOT NULL PRIMARY KEY, title VARCHAR(1000) NOT NULL, company_id BIGINT, "
-        "location_raw VARCHAR(1000), location_clean VARCHAR(1000), posted_date DATE, "
-        "salary_min_lpa DECIMAL(5,2), salary_max_lpa DECIMAL(5,2), source VARCHAR(200), "
-        "description VARCHAR(32000), loaded_at TIMESTAMP"
+        "posting_id TEXT NOT NULL PRIMARY KEY, title TEXT NOT NULL, company_id BIGINT, "
+        "location_raw TEXT, location_clean TEXT, posted_date DATE, "
+        "salary_min_lpa DECIMAL(5,2), salary_max_lpa DECIMAL(5,2), source TEXT, "
+        "description TEXT, loaded_at TIMESTAMP"
     ),
-    "posting_skills": "posting_id VARCHAR(200) NOT NULL, skill_id BIGINT NOT NULL, PRIMARY KEY (posting_id, skill_id)",
+    "posting_skills": "posting_id TEXT NOT NULL, skill_id BIGINT NOT NULL, PRIMARY KEY (posting_id, skill_id)",
     "load_log": (
         "load_id BIGINT NOT NULL PRIMARY KEY, run_timestamp TIMESTAMP, rows_in_raw BIGINT, rows_after_dedup BIGINT, "
-        "duplicates_removed BIGINT, rows_missing_salary BIGINT, rows_missing_description BIGINT, notes VARCHAR(1000)"
+        "duplicates_removed BIGINT, rows_missing_salary BIGINT, rows_missing_description BIGINT, notes TEXT"
     ),
 }
 

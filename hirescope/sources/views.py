@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hirescope import schemas
+
+PAY_IN_SQL = "decimal(22,16)"
 
 # Demand and mean disclosed maximum pay per location, written against the table names.
 LOCATION_PAY_SQL = """
@@ -15,8 +20,13 @@ GROUP BY location_clean
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:
-    """Register every table as a temporary view under its own name."""
+    """Register every table as a temporary view under its own name.
+
+    Pay has more decimals there than in storage. AVG keeps four places more than its input, so a
+    mean is exact enough to be rounded like the true one, however many rows a group has.
+    """
     for name, df in tables.items():
+        df = df.withColumns({f.name: F.col(f.name).cast(PAY_IN_SQL) for f in df.schema if f.dataType == schemas.PAY})
         df.createOrReplaceTempView(name)
 
 
@@ -27,12 +37,6 @@ def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> Da
 
 
 def location_pay(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """LOCATION_PAY_SQL over the registered tables, the mean returned as a double.
-
-    Spark keeps AVG of numeric(5,2) as a decimal with six places, rounded half up, before
-    ROUND takes it to one place. That equals rounding the exact mean unless the mean lies
-    less than 5e-7 below a rounding boundary, which needs a group of more than 20,000
-    disclosed rows; demand_by_location rounds from integer sums and is exact always.
-    """
+    """LOCATION_PAY_SQL over the registered tables, the mean returned as a double."""
     df = run_sql(spark, tables, LOCATION_PAY_SQL)
     return df.selectExpr("location_clean", "postings_count", "CAST(avg_max_salary_lpa AS DOUBLE) AS avg_max_salary_lpa")

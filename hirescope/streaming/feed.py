@@ -1,4 +1,4 @@
-"""The feed as a stream: a landing folder that receives one Parquet feed file per batch."""
+"""The feed as a stream: a landing folder that receives Parquet feed files, batch after batch."""
 
 from __future__ import annotations
 

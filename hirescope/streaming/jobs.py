@@ -1,10 +1,19 @@
-"""Streaming jobs over the landing folder. Each micro-batch is written by foreachBatch into
-its own epoch partition with overwrite, so a micro-batch replayed after a failure replaces
-its earlier attempt, and the query's checkpoint lets a restart resume where it stopped.
+"""Streaming jobs over the landing folder.
+
+The feed delivers one monthly batch after the other, each in any number of files. A batch is
+complete once a row of a later batch has arrived, or when the caller says that the input has
+ended. Rows wait in an `arrived` table until then; a job therefore always sees a batch whole.
+
+Every micro-batch and every batch is written to a partition of its own with overwrite, so what is
+replayed after a failure replaces its earlier attempt. The query's checkpoint and the list of
+finished batches let a restart resume where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,46 +31,90 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def new_first_rows(batch: DataFrame, epoch: int, sink: str) -> DataFrame:
-    """First rows of posting_ids not emitted by an earlier micro-batch (null ids are one key)."""
+def for_each_complete_batch(
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], None],
+    input_ended: bool = True,
+    max_files_per_trigger: int = 1,
+) -> None:
+    """Call handle(rows, batch_id) once for every complete batch, in batch order.
+
+    `state` holds the arrived rows and the finished batches. With input_ended, the latest batch is
+    complete when all files there are have been read; otherwise it waits for the next call.
+    """
+    arrived_path, done_path = f"{state}/arrived", f"{state}/finished"
+
+    def finish(session: SparkSession, before: int | None, with_latest: bool) -> None:
+        arrived = read_epochs(session, arrived_path, schemas.RAW_POSTINGS, before=before).drop("epoch")
+        # One number per monthly batch, hence a short list.
+        ids = sorted(r[0] for r in arrived.select("batch_id").distinct().collect())
+        try:
+            done = {r[0] for r in session.read.schema("batch_id long").parquet(done_path).collect()}
+        except AnalysisException:
+            done = set()
+        for batch_id in ids if with_latest else ids[:-1]:
+            if batch_id not in done:
+                handle(arrived.where(F.col("batch_id") == batch_id), batch_id)
+                session.range(batch_id, batch_id + 1).toDF("batch_id").write.mode("overwrite").parquet(f"{done_path}/batch={batch_id}")
+
+    def arrive(rows: DataFrame, epoch: int) -> None:
+        rows.write.mode("overwrite").parquet(epoch_partition(arrived_path, epoch))
+        finish(rows.sparkSession, epoch + 1, with_latest=False)
+
+    _run(read_feed_stream(spark, landing, max_files_per_trigger), arrive, checkpoint)
+    if input_ended:
+        finish(spark, None, with_latest=True)
+
+
+def new_first_rows(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
+    """First rows of posting_ids that no earlier batch had (null ids are one key)."""
     spark = batch.sparkSession
     firsts = first_rows(batch.select(*schemas.RAW_POSTINGS.fieldNames()))
-    seen = read_epochs(spark, sink, FIRST_ROWS_SCHEMA, before=epoch).select(F.col("posting_id").alias("seen_id"))
+    seen = read_epochs(spark, sink, FIRST_ROWS_SCHEMA, before=batch_id).select(F.col("posting_id").alias("seen_id"))
     return firsts.join(seen, firsts["posting_id"].eqNullSafe(seen["seen_id"]), "left_anti")
 
 
-def stream_dedup_feed(spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Emit every posting_id once, with its first row, across all micro-batches; returns
-    the emitted rows. Copies arriving months later are recognised against the sink."""
+def stream_dedup_feed(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1, input_ended: bool = True
+) -> DataFrame:
+    """Emit every posting_id once, with its first row; returns the emitted rows.
+
+    Copies arriving months later are recognised against the sink, which has a partition per batch.
+    """
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        new_first_rows(batch, epoch, sink).write.mode("overwrite").parquet(epoch_partition(sink, epoch))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new_first_rows(batch, batch_id, sink).write.mode("overwrite").parquet(epoch_partition(sink, batch_id))
 
-    _run(read_feed_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
+    for_each_complete_batch(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended, max_files_per_trigger)
     return read_epochs(spark, sink, FIRST_ROWS_SCHEMA).drop("epoch")
 
 
-def stream_skill_demand(spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Running count of postings per skill: each micro-batch adds the skills of posting_ids
-    seen for the first time. Returns the totals so far."""
+def stream_skill_demand(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1, input_ended: bool = True
+) -> DataFrame:
+    """Running count of postings per skill: each batch adds the skills of posting_ids seen for
+    the first time. Returns the totals so far."""
     firsts_sink, counts_sink = f"{sink}/first_rows", f"{sink}/skill_counts"
     counts_schema = "skill_name string, postings long"
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        new = new_first_rows(batch, epoch, firsts_sink)
-        new.write.mode("overwrite").parquet(epoch_partition(firsts_sink, epoch))
-        written = batch.sparkSession.read.schema(FIRST_ROWS_SCHEMA).parquet(epoch_partition(firsts_sink, epoch))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = new_first_rows(batch, batch_id, firsts_sink)
+        new.write.mode("overwrite").parquet(epoch_partition(firsts_sink, batch_id))
+        written = batch.sparkSession.read.schema(FIRST_ROWS_SCHEMA).parquet(epoch_partition(firsts_sink, batch_id))
         counts = (
             written.select(F.explode(extract_skills(F.col("description"))).alias("skill_name"))
             .groupBy("skill_name")
             .agg(F.count(F.lit(1)).alias("postings"))
         )
-        counts.write.mode("overwrite").parquet(epoch_partition(counts_sink, epoch))
+        counts.write.mode("overwrite").parquet(epoch_partition(counts_sink, batch_id))
 
-    _run(read_feed_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
+    for_each_complete_batch(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended, max_files_per_trigger)
     try:
         deltas = spark.read.schema(counts_schema + ", epoch long").parquet(counts_sink)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], counts_schema)
     return deltas.groupBy("skill_name").agg(F.sum("postings").cast("long").alias("postings")).orderBy("skill_name")
 
@@ -72,55 +125,58 @@ AUDIT_SCHEMA = (
 )
 
 
-def stream_batch_audit(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
-    """quality_audit's counters for each monthly batch, written once the batch's feed file
-    has arrived (a feed file holds one whole batch)."""
+def stream_batch_audit(spark: SparkSession, landing: str, sink: str, checkpoint: str, input_ended: bool = True) -> DataFrame:
+    """quality_audit's counters for each monthly batch, written once, when the batch is complete."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         kept = first_rows(batch.select("ingest_seq", "batch_id", "posting_id", "salary_range", "description"),
                           keys=("batch_id", "posting_id"), count_as="copies")
-        audit_counts(kept, group_by=["batch_id"]).write.mode("overwrite").parquet(epoch_partition(sink, epoch))
+        audit_counts(kept, group_by=["batch_id"]).write.mode("overwrite").parquet(epoch_partition(sink, batch_id))
 
-    _run(read_feed_stream(spark, landing), handle, checkpoint)
+    for_each_complete_batch(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended)
     try:
         audits = spark.read.schema(AUDIT_SCHEMA + ", epoch long").parquet(sink)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], AUDIT_SCHEMA)
     return audits.drop("epoch").orderBy("batch_id")
 
 
 def stream_load_warehouse(
-    spark: SparkSession, landing: str, schedule: DataFrame, warehouse: str, checkpoint: str
+    spark: SparkSession, landing: str, schedule: DataFrame, warehouse: str, checkpoint: str, input_ended: bool = True
 ) -> dict[str, DataFrame]:
-    """Load batches into the warehouse as their feed files arrive, in schedule order.
+    """Load batches into the warehouse as they become complete, in schedule order.
 
-    Arrived rows are kept in an epoch-partitioned staging table. After each micro-batch every
-    committed run whose batch has arrived and that is not yet logged is applied with the
-    batch loader, stopping at the first run whose batch is still missing; the warehouse's
-    load_log is the progress record, so a restart repeats and loses no load.
+    Whenever a batch is complete, every committed run that is not yet logged is applied with the
+    batch loader, stopping at the first run whose batch is still missing. The warehouse's load_log
+    is the progress record, so a restart repeats and loses no load.
     """
-    arrived_sink = f"{warehouse}/_arrived"
+    complete_sink = f"{warehouse}/_complete"
     committed, _ = loader.schedule_runs(schedule)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(epoch_partition(arrived_sink, epoch))
-        arrived = read_epochs(batch.sparkSession, arrived_sink, schemas.RAW_POSTINGS, before=epoch + 1).drop("epoch")
-        present = {r[0] for r in arrived.select("batch_id").distinct().collect()}
-        done = loader.committed_run_ids(batch.sparkSession, warehouse)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.write.mode("overwrite").parquet(epoch_partition(complete_sink, batch_id))
+        complete = read_epochs(session, complete_sink, schemas.RAW_POSTINGS)
+        present = {r[0] for r in complete.select("epoch").distinct().collect()}
+        done = loader.committed_run_ids(session, warehouse)
         for run in committed:
             if run.batch_id not in present:
                 break
-            if loader.apply_run(batch.sparkSession, warehouse, arrived.where(F.col("batch_id") == run.batch_id), run, committed=done):
+            rows = complete.where(F.col("epoch") == run.batch_id).drop("epoch")
+            if loader.apply_run(session, warehouse, rows, run, committed=done):
                 done = sorted([*done, run.run_id])
 
-    _run(read_feed_stream(spark, landing), handle, checkpoint)
+    for_each_complete_batch(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended)
     return loader.open_warehouse(spark, warehouse)
 
 
 def windowed_scrape_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                            window: str = "1 day", watermark: str = "2 days") -> DataFrame:
-    """Feed lines per job board in event-time windows of scraped_at; lines arriving behind
-    the watermark are dropped. Windows are appended to the sink once the watermark passes."""
+    """Feed lines per job board in event-time windows of scraped_at, the newest windows included.
+
+    Lines arriving behind the watermark are dropped. Every micro-batch writes the windows whose
+    count it raised; the highest count of a window is its latest.
+    """
     stream = read_feed_stream(spark, landing).withColumn("event_time", F.col("scraped_at").cast("timestamp"))
     counts = (
         stream.withWatermark("event_time", watermark)
@@ -128,11 +184,14 @@ def windowed_scrape_counts(spark: SparkSession, landing: str, sink: str, checkpo
         .agg(F.count(F.lit(1)).alias("lines"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "source", "lines")
     )
+
+    def handle(updated: DataFrame, epoch: int) -> None:
+        updated.write.mode("overwrite").parquet(epoch_partition(sink, epoch))
+
     query = (
-        counts.writeStream.outputMode("append").format("parquet").option("path", sink)
+        counts.writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.schema("window_start timestamp, window_end timestamp, source string, lines long").parquet(sink).orderBy(
-        "window_start", "source"
-    )
+    written = spark.read.schema("window_start timestamp, window_end timestamp, source string, lines long").parquet(sink)
+    return written.groupBy("window_start", "window_end", "source").agg(F.max("lines").alias("lines")).orderBy("window_start", "source")

@@ -115,7 +115,7 @@ def test_title_case_null(spark):
 
 def test_skills(spark):
     cases = {
-        "python, SQL and Postgres. PBI or Power BI. Excel/VBA a bonus.": [
+        "We query postgres with sql; reports run in PBI, Excel/VBA and PYTHON": [
             "Excel",
             "PostgreSQL",
             "Power BI",

@@ -7,6 +7,8 @@ import datetime as dt
 import os
 
 from hirescope import schemas
+from hirescope.plans import loader
+from hirescope.sources.feed import null_na_tokens
 from hirescope.streaming import jobs as streams
 
 
@@ -39,6 +41,8 @@ def test_watermark_drops_late_lines(spark, workdir):
     got = {(r["window_start"].date(), r["source"]): r["lines"] for r in out.collect()}
     assert got[(dt.date(2025, 3, 10), "jb_north")] == 1
     assert got[(dt.date(2025, 3, 10), "jb_south")] == 1
+    assert got[(dt.date(2025, 3, 15), "jb_north")] == 2
+    assert got[(dt.date(2025, 3, 16), "jb_north")] == 1  # the newest window, still open when the input ends
 
 
 def test_dedup_stream_keeps_first_rows_and_resumes(spark, workdir):
@@ -53,3 +57,36 @@ def test_dedup_stream_keeps_first_rows_and_resumes(spark, workdir):
     ).write.parquet(os.path.join(landing, "feed_batch_09"))
     again = streams.stream_dedup_feed(spark, os.path.join(landing, "*"), sink, ckpt)
     assert sorted((r["posting_id"] or "", r["ingest_seq"]) for r in again.collect()) == [("", 2), ("A", 1), ("B", 6)]
+
+
+def test_batches_in_several_files_are_loaded_whole(spark, workdir, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    feed = spark.read.schema(schemas.RAW_POSTINGS).parquet(f"{data_dir}/raw_postings.parquet").where("batch_id <= 3")
+    schedule = spark.read.parquet(f"{data_dir}/load_schedule.parquet").where("batch_id <= 3")
+    landing, audits = os.path.join(workdir, "landing"), None
+
+    def land(batch, part):
+        rows = feed.where(f"batch_id = {batch} and ingest_seq % 3 = {part}")
+        rows.coalesce(1).write.parquet(os.path.join(landing, f"feed_{batch}_{part}"))
+
+    def run(ended):
+        tables = streams.stream_load_warehouse(
+            spark, landing + "/*", schedule, os.path.join(workdir, "warehouse"), os.path.join(workdir, "load"), input_ended=ended
+        )
+        return tables, streams.stream_batch_audit(
+            spark, landing + "/*", os.path.join(workdir, "audit"), os.path.join(workdir, "audits"), input_ended=ended
+        )
+
+    for part in range(3):
+        land(1, part)
+    land(2, 0)
+    tables, audits = run(ended=False)  # stops between two files of batch 2
+    assert [r.batch_id for r in audits.collect()] == [1] and tables["load_log"].count() == 1
+    for batch, part in ((2, 1), (2, 2), (3, 0), (3, 1), (3, 2)):
+        land(batch, part)
+    tables, audits = run(ended=True)
+    expected = loader.load_warehouse(spark, null_na_tokens(feed), schedule, os.path.join(workdir, "batch"))
+    for name, table in expected.items():
+        assert sorted(map(str, table.collect())) == sorted(map(str, tables[name].collect())), name
+    assert [r.batch_id for r in audits.collect()] == [1, 2, 3]
+    assert [r.rows_in_raw for r in audits.collect()] == [r.rows_in_raw for r in expected["load_log"].orderBy("load_id").collect()]
