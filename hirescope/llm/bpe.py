@@ -28,6 +28,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.llm.words import text_slices
+
 WORD_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 300_000
 
@@ -158,19 +160,19 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_FILE)
 
 
-def encode_documents(docs: DataFrame, path: str | None = None, texts_at_once: int = 1024) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str | None = None, text_bytes: int = 1 << 20) -> DataFrame:
     """(doc_id, token_ids) of every row of docs."""
     path = path or vocabulary_path()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches, texts_at_once):
+        for batch in _small(batches, text_bytes):
             ids = pa.array(codec(path).encode(batch.column(1).to_pylist()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "token_ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>")
 
 
-def round_trip_digests(docs: DataFrame, path: str | None = None, texts_at_once: int = 1024) -> DataFrame:
+def round_trip_digests(docs: DataFrame, path: str | None = None, text_bytes: int = 1 << 20) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): each text encoded, and decoded again.
 
     The digests are of the decimal ids joined by spaces and of the decoded text in UTF-8, so two
@@ -181,7 +183,7 @@ def round_trip_digests(docs: DataFrame, path: str | None = None, texts_at_once:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = codec(path)
         numbers = {i: str(i) for i in words.strings}
-        for batch in _small(batches, texts_at_once):
+        for batch in _small(batches, text_bytes):
             encoded = words.encode(batch.column(1).to_pylist())
             columns = [
                 batch.column(0),
@@ -195,8 +197,8 @@ def round_trip_digests(docs: DataFrame, path: str | None = None, texts_at_once:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def _small(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded length, since the ids of a text take more room than it does."""
+def _small(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded text, since the ids of a text take far more room than it does."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        for texts in text_slices(batch.column(1), text_bytes):
+            yield batch.slice(texts.first, len(texts))
