@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -115,6 +116,31 @@ def align(words: np.ndarray, source: np.ndarray, places: np.ndarray, sources: np
     return first, end, s_first, s_end, equal / max(end - first, s_end - s_first, 1)
 
 
+def _parts(column: pa.ListArray) -> Iterator[np.ndarray]:
+    """The lists of a column of numbers."""
+    values, offsets = column.values.to_numpy(), column.offsets.to_pylist()
+    return (values[a:b] for a, b in zip(offsets, offsets[1:], strict=False))
+
+
+def _windows(column: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
+    """(position of the first word, words) of side 0 and side 1 of every row, from its sorted blocks.
+
+    If a doc_id has several texts, the first of the blocks with the same number counts.
+    """
+    rows = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy())
+    sides, numbers, words = column.flatten().flatten()
+    sides, numbers = 2 * rows + sides.to_numpy(), numbers.to_numpy()
+    new = np.ones(len(rows), bool)
+    new[1:] = (sides[1:] != sides[:-1]) | (numbers[1:] != numbers[:-1])
+    if not new.all():
+        sides, numbers, words = sides[new], numbers[new], words.filter(pa.array(new))
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy() // 4)])
+    data = np.frombuffer(b"".join(words.to_pylist()), np.uint32)
+    bounds = np.searchsorted(sides, np.arange(2 * len(column) + 1)).tolist()
+    for a, b in zip(bounds, bounds[1:], strict=False):
+        yield int(numbers[a]) * BLOCK_WORDS, data[ends[a] : ends[b]]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8) -> DataFrame:
     """Passages of a document that an earlier one (by doc_id) has, too.
 
@@ -133,11 +159,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
                 seeds, places = np.concatenate([s for s, _ in found]).view(np.int64), np.concatenate([p for _, p in found])
                 yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(ids), pa.array(places.astype(np.int32))], ["seed", "doc_id", "place"])
 
-    seeds = docs.mapInArrow(write_seeds, "seed long, doc_id long, place int")
+    # Saved, as finding the seeds costs more than reading them twice.
+    seeds = saved(docs.mapInArrow(write_seeds, "seed long, doc_id long, place int"), "seeds")
     firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
     firsts = firsts.where("first.doc_id < last").select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
     # Saved, so that the join shuffles both sides anew and Spark can split the partition of a very common seed.
-    matches = seeds.join(saved(firsts, "seeds"), "seed").where("doc_id <> source_id")
+    matches = seeds.join(saved(firsts, "first-seeds"), "seed").where("doc_id <> source_id")
     pairs = matches.groupBy("doc_id", "source_id").agg(F.sort_array(F.collect_set(F.struct("place", "source_place"))).alias("matches"))
 
     def write_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,24 +209,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
     asked = keyed.select(*chain, F.lit(0).alias("side"), F.col("doc_id").alias("id"), reach("places").alias("block")).union(
         keyed.select(*chain, F.lit(1).alias("side"), F.col("source_id").alias("id"), reach("sources").alias("block"))
     )
-    fetched = asked.join(blocks, ["id", "block"]).groupBy(*chain).agg(F.collect_list(F.struct("side", "block", "words")).alias("blocks"))
+    fetched = asked.join(blocks, ["id", "block"]).groupBy(*chain).agg(F.sort_array(F.collect_list(F.struct("side", "block", "words"))).alias("blocks"))
 
     def write_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(f.split()[0], pa.float64() if f.endswith("double") else pa.int64()) for f in PASSAGES.split(", ")])
         for batch in batches:
+            doc_ids, source_ids, places, sources, blocks = batch.columns
+            windows = _windows(blocks)
+            matched = zip(_parts(places), _parts(sources), strict=True)
             rows = []
-            for row in batch.to_pylist():
-                texts, starts = [], []
-                for side in (0, 1):
-                    own = sorted({b["block"]: b["words"] for b in row["blocks"] if b["side"] == side}.items())
-                    texts.append(np.frombuffer(b"".join(w for _, w in own), np.uint32))
-                    starts.append(own[0][0] * BLOCK_WORDS)
-                places, sources = np.array(row["places"]) - starts[0], np.array(row["sources"]) - starts[1]
-                first, end, s_first, s_end, same = align(*texts, places, sources)
+            for doc_id, source_id, (own, other) in zip(doc_ids.to_pylist(), source_ids.to_pylist(), matched, strict=True):
+                (start, words), (s_start, s_words) = next(windows), next(windows)
+                first, end, s_first, s_end, same = align(words, s_words, own - start, other - s_start)
                 if end - first >= min(MARGIN, min_words) and same >= identity:
-                    where = (first + starts[0], end + starts[0], row["source_id"], s_first + starts[1], s_end + starts[1])
-                    rows.append((row["doc_id"], *where, same))
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+                    rows.append((doc_id, first + start, end + start, source_id, s_first + s_start, s_end + s_start, same))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(schema)], schema=schema)
 
     found = fetched.join(keyed, [*chain]).select("doc_id", "source_id", "places", "sources", "blocks").mapInArrow(write_passages, PASSAGES)
 
