@@ -31,6 +31,7 @@ SEED_WORDS = 5
 PICKED_FROM = 24
 SKIP_COST = 0.05  # per skipped word, in words of agreement
 BLOCK_WORDS = 64
+CHAINS_AT_ONCE = 256
 MARGIN = PICKED_FROM + SEED_WORDS
 MISMATCH = 3  # one differing word outweighs so many equal ones when an alignment is extended
 
@@ -213,7 +214,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
 
     def write_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(f.split()[0], pa.float64() if f.endswith("double") else pa.int64()) for f in PASSAGES.split(", ")])
-        for batch in batches:
+        # A few rows at a time: chains of long texts have many blocks.
+        for batch in (whole.slice(at, CHAINS_AT_ONCE) for whole in batches for at in range(0, len(whole), CHAINS_AT_ONCE)):
             doc_ids, source_ids, places, sources, blocks = batch.columns
             windows = _windows(blocks)
             matched = zip(_parts(places), _parts(sources), strict=True)
