@@ -386,6 +386,18 @@ def late_arrivals(spark, data_dir):
     return reports.late_arrivals(raw(spark, data_dir))
 
 
+def load_latency_report(spark, data_dir):
+    from hirescope.plans import reports
+
+    return reports.load_latency_report(raw(spark, data_dir), schedule(spark, data_dir))
+
+
+def validate_feed(spark, data_dir):
+    from hirescope.plans import reports
+
+    return reports.validate_feed(raw(spark, data_dir))
+
+
 def unparsed_value_census(spark, data_dir):
     from hirescope.plans import reports
 
@@ -459,6 +471,13 @@ def skill_monthly_demand(spark, data_dir):
     return trends.skill_monthly_demand(w.postings, w.posting_skills, w.skills)
 
 
+def skill_salary_trend_by_month(spark, data_dir):
+    from hirescope.plans import trends
+
+    w = warehouse(spark, data_dir)
+    return trends.skill_salary_trend_by_month(w.postings, w.posting_skills, w.skills)
+
+
 def skill_mom_growth(spark, data_dir):
     from hirescope.plans import trends
 
@@ -601,6 +620,13 @@ def skill_gap_per_seeker(spark, data_dir):
     return seekers.skill_gap_per_seeker(seekers.latest_seeker_profiles(profiles(spark, data_dir)), w.posting_skills, w.skills)
 
 
+def seeker_market_fit_distribution(spark, data_dir):
+    from hirescope.plans import seekers
+
+    w = warehouse(spark, data_dir)
+    return seekers.market_fit_distribution(seekers.latest_seeker_profiles(profiles(spark, data_dir)), w.posting_skills, w.skills)
+
+
 def new_gap_skills_per_load(spark, data_dir):
     from hirescope.plans import growth_alerts
 
@@ -610,14 +636,14 @@ def new_gap_skills_per_load(spark, data_dir):
 def postings_matching_seeker(spark, data_dir):
     from hirescope.plans import coverage, seekers
 
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir, stage=True)
     return coverage.postings_matching_seeker(seekers.latest_seeker_profiles(profiles(spark, data_dir)), w.posting_skills, w.skills)
 
 
 def next_skill_per_seeker(spark, data_dir):
     from hirescope.plans import coverage, seekers
 
-    w = warehouse(spark, data_dir)
+    w = warehouse(spark, data_dir, stage=True)
     return coverage.next_skill_per_seeker(seekers.latest_seeker_profiles(profiles(spark, data_dir)), w.posting_skills, w.skills)
 
 

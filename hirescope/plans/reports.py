@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions import collapse_ws, is_blank, parse_posted_date, pay_numbers, strip_ws
+from hirescope.functions import collapse_ws, is_blank, parse_posted_date, parse_salary, pay_numbers, strip_ws
 from hirescope.operators.cleaning import first_rows
 from hirescope.plans.loader import DATA_TABLES, rejected_rows
 from hirescope.vocab import FEED_COLUMNS, MAX_PAY_LPA, NA_TOKENS
@@ -153,6 +153,75 @@ def late_arrivals(raw: DataFrame, first_batch_month: str = "2025-01-01") -> Data
     )
 
 
+def _micros(time: Column) -> Column:
+    """Microseconds since 1970 of a timestamp without zone, whatever the session's zone."""
+    since = time - F.lit("1970-01-01").cast("timestamp_ntz")
+    part = lambda field: F.extract(F.lit(field), since)
+    seconds = part("DAY").cast("long") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60
+    return seconds * 1_000_000 + (part("SECOND") * 1_000_000).cast("long")
+
+
+def load_latency_report(raw: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per committed run: its feed lines and the days between scraping them and the run.
+
+    Lines are counted once per batch; a batch loaded twice is measured against each run's time.
+    """
+    scraped = raw.select("batch_id", _micros(F.col("scraped_at")).alias("at"))
+    batches = scraped.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"), F.sum(F.col("at").cast("decimal(20,0)")).alias("total")
+    )
+    runs = schedule.where("outcome = 'committed'").withColumn("started", _micros(F.col("run_timestamp")))
+    day = F.lit(86_400_000_000.0)
+    spent = F.col("started").cast("decimal(20,0)") * F.col("n").cast("decimal(18,0)") - F.col("total")
+    return runs.join(batches, "batch_id", "left").select(
+        "run_id",
+        "batch_id",
+        "run_timestamp",
+        F.coalesce("n", F.lit(0)).cast("long").alias("feed_rows"),
+        ((F.col("started") - F.col("last")) / day).alias("min_latency_days"),
+        (spent.cast("double") / F.col("n") / day).alias("avg_latency_days"),
+        ((F.col("started") - F.col("first")) / day).alias("max_latency_days"),
+    )
+
+
+def validate_feed(raw: DataFrame) -> DataFrame:
+    """Check every batch against seven expectations before it is loaded.
+
+    Rows are counted per (batch, posting_id) first, so one pass also finds repeated ids and a
+    flood of null ids stays small.
+    """
+    pay = parse_salary(F.col("salary_range"))
+    too_high = (pay["salary_min_lpa"] > MAX_PAY_LPA) | (pay["salary_max_lpa"] > MAX_PAY_LPA)
+    dated, paid = ~is_blank(F.col("posted_date")), ~is_blank(F.col("salary_range"))
+    per_id = raw.groupBy("batch_id", "posting_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("title").isNull()).alias("untitled"),
+        F.count_if(dated).alias("dated"),
+        F.count_if(dated & parse_posted_date(F.col("posted_date")).isNull()).alias("unreadable"),
+        F.count_if(paid).alias("paid"),
+        F.count_if(paid & too_high).alias("too_high"),
+        F.count_if(is_blank(F.col("description"))).alias("undescribed"),
+    )
+    total = lambda count: F.coalesce(F.sum(count), F.lit(0)).cast("long")
+    has_id = F.col("posting_id").isNotNull()
+    rows = total("n")
+    expectations = {  # name: rows checked, rows failed
+        "posting_id not null": (rows, total(F.when(~has_id, F.col("n")))),
+        "title not null": (rows, total("untitled")),
+        "salary present": (rows, rows - total("paid")),
+        "description present": (rows, total("undescribed")),
+        "posting_id unique": (total(F.when(has_id, F.col("n"))), total(F.when(has_id, F.col("n") - 1))),
+        "posted_date readable": (total("dated"), total("unreadable")),
+        "salary fits numeric(5,2)": (total("paid"), total("too_high")),
+    }
+    checks = [
+        F.struct(F.lit(name).alias("expectation"), checked.alias("rows_checked"), failed.alias("rows_failed"))
+        for name, (checked, failed) in expectations.items()
+    ]
+    batches = per_id.groupBy("batch_id").agg(F.array(*checks).alias("checks"))
+    return batches.select("batch_id", F.inline("checks")).withColumn("passed", F.col("rows_failed") == 0)
+
+
 def unparsed_value_census(raw: DataFrame) -> DataFrame:
     """Distinct non-blank date and pay texts the parsers cannot read, with their counts."""
     dates = raw.where(~is_blank(F.col("posted_date")) & parse_posted_date(F.col("posted_date")).isNull()).select(

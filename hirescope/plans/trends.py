@@ -47,6 +47,19 @@ def skill_mom_growth(postings: DataFrame, posting_skills: DataFrame, skills: Dat
     )
 
 
+def skill_salary_trend_by_month(postings: DataFrame, posting_skills: DataFrame, skills: DataFrame) -> DataFrame:
+    """Mean disclosed maximum pay per skill and posting month, whatever the number of postings."""
+    paid = postings.where(F.col("posted_date").isNotNull() & F.col("salary_max_lpa").isNotNull()).select(
+        "posting_id", F.trunc("posted_date", "month").alias("month"), "salary_max_lpa"
+    )
+    n = F.count(F.lit(1))
+    return (
+        paid.join(_named(posting_skills, skills), "posting_id")
+        .groupBy("skill_name", "month")
+        .agg(n.alias("postings_with_salary"), (F.sum("salary_max_lpa").cast("double") / n).alias("avg_max_lpa"))
+    )
+
+
 def salary_by_location_skill(
     postings: DataFrame, posting_skills: DataFrame, skills: DataFrame, min_postings: int = 10
 ) -> DataFrame:
