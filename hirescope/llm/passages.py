@@ -6,8 +6,9 @@
    passage shared by many documents costs one match per document.
 3. The matches of two documents are chained: both positions must increase, and words skipped cost
    score. A Fenwick tree over the positions in the earlier document finds the best predecessor.
-4. Chains are aligned word by word and extended at both ends; at least `identity` of the words must
-   agree. Alignments that touch form a passage, which must have at least min_words words.
+4. Chains are aligned word by word, divided where the texts between two passages differ, and extended
+   at both ends; at least `identity` of the words of each part must agree. Parts that touch form a
+   passage, which must have at least min_words words.
 
 Positions count words as separated by ASCII white space; A-Z count as a-z.
 """
@@ -83,38 +84,85 @@ def chains(places: np.ndarray, sources: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def _reach(equal: np.ndarray) -> int:
+def _reach(equal: np.ndarray, cost: float) -> int:
     """How many words to take from the start so that agreement outweighs differences most."""
-    gains = np.cumsum(np.where(equal, 1, -MISMATCH))
+    gains = np.cumsum(np.where(equal, 1, -cost))
     return int(gains.argmax()) + 1 if len(gains) and gains.max() > 0 else 0
 
 
-def align(words: np.ndarray, source: np.ndarray, places: np.ndarray, sources: np.ndarray) -> tuple[int, int, int, int, float]:
-    """Align two texts along a chain: (first, end, source first, source end, share of equal words)."""
-    first, s_first = int(places[0]), int(sources[0])
-    room = min(first, s_first)
-    more = _reach(words[first - room : first][::-1] == source[s_first - room : s_first][::-1])
-    first, s_first = first - more, s_first - more
-    at, s_at, equal = first, s_first, 0
-    for place, s_place in zip(places.tolist(), sources.tolist(), strict=True):
-        gap, s_gap = place - at, s_place - s_at
-        if gap > 0 and s_gap > 0:
-            short = min(gap, s_gap)
-            head = words[at : at + short] == source[s_at : s_at + short]
-            if gap == s_gap:
-                equal += int(head.sum())
-            else:  # words were inserted or deleted: equal ones up to the best point, then from the other side
-                tail = words[place - short : place] == source[s_place - short : s_place]
-                sums = np.concatenate([[0], np.cumsum(head)]) + np.concatenate([np.cumsum(tail[::-1])[::-1], [0]])
-                equal += int(sums.max())
-        if gap >= 0 and s_gap >= 0:
-            at, s_at = place, s_place
-    room = min(len(words) - at, len(source) - s_at)
-    tail = words[at : at + room] == source[s_at : s_at + room]
-    more = _reach(tail)
-    end, s_end = at + more, s_at + more
-    equal += int(tail[:more].sum())
-    return first, end, s_first, s_end, equal / max(end - first, s_end - s_first, 1)
+def agreement(words: np.ndarray, source: np.ndarray, places: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """How many words are equal from each match of a chain to the next one."""
+    equal = np.zeros(len(places) - 1, np.int64)
+    steps = zip(places[:-1].tolist(), places[1:].tolist(), sources[:-1].tolist(), sources[1:].tolist(), strict=True)
+    for i, (at, place, s_at, s_place) in enumerate(steps):
+        short = min(place - at, s_place - s_at)
+        head = words[at : at + short] == source[s_at : s_at + short]
+        if place - at == s_place - s_at:
+            equal[i] = np.count_nonzero(head)
+        else:  # words were inserted or deleted: equal ones up to the best point, then from the other side
+            tail = words[place - short : place] == source[s_place - short : s_place]
+            sums = np.concatenate([[0], np.cumsum(head)]) + np.concatenate([np.cumsum(tail[::-1])[::-1], [0]])
+            equal[i] = sums.max()
+    return equal
+
+
+def longest_stretch(places: np.ndarray, gains: np.ndarray, allowance: float) -> tuple[int, int]:
+    """The widest run of matches, end excluded, whose steps gain -allowance or more in sum."""
+    sums = np.concatenate([[0.0], np.cumsum(gains)])
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -(sums + allowance))
+    last = int((places - places[starts]).argmax())
+    return int(starts[last]), last + 1
+
+
+def align(
+    words: np.ndarray, source: np.ndarray, places: np.ndarray, sources: np.ndarray, min_words: int, identity: float
+) -> list[tuple[int, int, int, int, float]]:
+    """Align two texts along a chain: (first, end, source first, source end, share of equal words) of each part.
+
+    A part is the longest stretch with enough equal words; what lies before and after it is judged
+    by itself. Where more words in a row differ than min_words words may, a part is divided if both
+    sides are passages of their own, so that a text between two passages belongs to neither.
+    """
+    equal = agreement(words, source, places, sources)
+    lengths = np.maximum(np.diff(places), np.diff(sources))
+    gains, differing = equal - identity * lengths, lengths - equal
+    strict = identity / max(1 - identity, 1e-9)  # extended at this cost, a part keeps its identity
+
+    def part(a: int, b: int, cost: float = MISMATCH) -> tuple[int, int, int, int, float]:
+        """Matches a to b - 1, extended at both ends as far as the next match of the chain."""
+        low, s_low = (int(places[a - 1]), int(sources[a - 1])) if a else (0, 0)
+        high, s_high = (int(places[b]), int(sources[b])) if b < len(places) else (len(words), len(source))
+        first, s_first, at, s_at = int(places[a]), int(sources[a]), int(places[b - 1]), int(sources[b - 1])
+        room = min(first - low, s_first - s_low)
+        before = (words[first - room : first] == source[s_first - room : s_first])[::-1]
+        room = min(high - at, s_high - s_at)
+        after = words[at : at + room] == source[s_at : s_at + room]
+        more, rest = _reach(before, cost), _reach(after, cost)
+        same = int(equal[a : b - 1].sum()) + np.count_nonzero(before[:more]) + np.count_nonzero(after[:rest])
+        first, s_first, end, s_end = first - more, s_first - more, at + rest, s_at + rest
+        share = same / max(end - first, s_end - s_first, 1)
+        return part(a, b, strict) if share < identity and cost < strict else (first, end, s_first, s_end, share)
+
+    passes = lambda p: p[1] - p[0] >= min_words and p[4] >= identity
+    found, ranges = [], [(0, len(places))]
+    while ranges:
+        a, b = ranges.pop()
+        whole = part(a, b)
+        if whole[4] < identity and b - a > 1:
+            first, end = longest_stretch(places[a:b], gains[a : b - 1], SEED_WORDS * (1 - identity))
+            inner = (a + first, a + end) if end - first < b - a else (a, b - 1)
+            if inner[1] - inner[0] > 1:
+                ranges += [r for r in ((a, inner[0]), inner, (inner[1], b)) if r[0] < r[1]]
+            else:
+                found += [part(i, i + 1) for i in range(a, b)]
+            continue
+        cuts = a + 1 + np.flatnonzero(differing[a : b - 1] > min_words * (1 - identity))
+        cut = next((c for c in cuts.tolist() if passes(part(a, c)) and passes(part(c, b))), None)
+        if cut is None:
+            found.append(whole)
+        else:
+            ranges += [(a, cut), (cut, b)]
+    return [p for p in found if p[1] - p[0] >= min(MARGIN, min_words) and p[4] >= identity]
 
 
 def _parts(column: pa.ListArray) -> Iterator[np.ndarray]:
@@ -222,8 +270,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
             rows = []
             for doc_id, source_id, (own, other) in zip(doc_ids.to_pylist(), source_ids.to_pylist(), matched, strict=True):
                 (start, words), (s_start, s_words) = next(windows), next(windows)
-                first, end, s_first, s_end, same = align(words, s_words, own - start, other - s_start)
-                if end - first >= min(MARGIN, min_words) and same >= identity:
+                for first, end, s_first, s_end, same in align(words, s_words, own - start, other - s_start, min_words, identity):
                     rows.append((doc_id, first + start, end + start, source_id, s_first + s_start, s_end + s_start, same))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(schema)], schema=schema)
 

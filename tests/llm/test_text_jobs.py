@@ -167,6 +167,17 @@ def test_repeated_passages_are_found_and_cut(documents):
     assert {i: r.text for i, r in left.items() if i not in (2, 3)} == {i: t for i, t in texts.items() if i not in (2, 3)}
 
 
+@pytest.mark.parametrize(("size", "apart"), [(60, (40, 40)), (60, (100, 90)), (100, (60, 75)), (400, (90, 90))])
+def test_passages_around_different_texts(documents, size, apart):
+    head, foot = prose(60, size), prose(61, size)
+    texts = {i: f"{prose(62 + i, 30)} {head} {prose(70 + i, apart[i])} {foot} {prose(80 + i, 30)}" for i in (0, 1)}
+    found = passages.repeated_passages(documents(texts.items())).orderBy("first_word").collect()
+    starts = [30, 30 + size + apart[1]]
+    assert len(found) == 2
+    for row, start in zip(found, starts, strict=True):  # chance can make a few neighbouring words equal
+        assert abs(row.first_word - start) <= 4 and abs(row.end_word - start - size) <= 4
+
+
 def test_license_notices(documents):
     notice = licenses.NOTICES[1][1]
     texts = [(1, f"{prose(1, 30)}. Released under the MIT License. {prose(2, 5)}"), (2, f"{prose(3, 400)} {notice.upper()}"), (3, "the license"), (4, None)]
