@@ -3,7 +3,8 @@
 1. Every text is sampled for seeds: of PICKED_FROM consecutive runs of SEED_WORDS words, the one with
    the smallest hash. Two texts with PICKED_FROM + SEED_WORDS - 1 equal words in a row share a seed.
 2. Every occurrence of a seed is matched with its first one, that in the smallest doc_id, so a
-   passage shared by many documents costs one match per document.
+   passage shared by many documents costs one match per document. So is every pair of neighbouring
+   seeds: a common phrase in an unrelated document hides the source of a seed, but not of the pair.
 3. The matches of two documents are chained: both positions must increase, and words skipped cost
    score. A Fenwick tree over the positions in the earlier document finds the best predecessor.
 4. Chains are aligned word by word, divided where the texts between two passages differ, and extended
@@ -26,7 +27,7 @@ from pyspark.sql import Window
 
 from hirescope.llm.idfilter import id_filter, id_slot, passed, split_by_ids
 from hirescope.llm.storage import saved
-from hirescope.llm.words import shingle_hashes, split_words, text_slices
+from hirescope.llm.words import mix, shingle_hashes, split_words, text_slices
 
 SEED_WORDS = 5
 PICKED_FROM = 24
@@ -50,6 +51,12 @@ def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[places], places
 
 
+def paired(seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of one text and its pairs of neighbouring seeds, which stand where their first one does."""
+    pairs = mix(mix(seeds[:-1]) + seeds[1:])
+    return np.concatenate([seeds, pairs]), np.concatenate([places, places[:-1]])
+
+
 def chains(places: np.ndarray, sources: np.ndarray) -> list[np.ndarray]:
     """Disjoint chains of matches, best first, each as ascending indexes; places ascend."""
     ranks = np.searchsorted(np.unique(sources), sources) + 1
@@ -203,7 +210,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 words = split_words(texts, lower=True)
-                found = [seed_places(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
+                found = [paired(*seed_places(words.hashes[a:b])) for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
                 ids = np.repeat(batch.column(0).to_numpy()[texts.first : texts.first + len(texts)], [len(p) for _, p in found])
                 seeds, places = np.concatenate([s for s, _ in found]).view(np.int64), np.concatenate([p for _, p in found])
                 yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(ids), pa.array(places.astype(np.int32))], ["seed", "doc_id", "place"])
@@ -253,8 +260,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
             F.floor((F.element_at(side, -1) + MARGIN) / BLOCK_WORDS).cast("int"),
         )
     )
-    chain = ("doc_id", "source_id", "start")
-    keyed = chained.withColumn("start", F.element_at("places", 1))
+    # A seed and its pair can lead to two places of the source, hence both starts.
+    chain = ("doc_id", "source_id", "start", "source_start")
+    keyed = chained.withColumn("start", F.element_at("places", 1)).withColumn("source_start", F.element_at("sources", 1))
     asked = keyed.select(*chain, F.lit(0).alias("side"), F.col("doc_id").alias("id"), reach("places").alias("block")).union(
         keyed.select(*chain, F.lit(1).alias("side"), F.col("source_id").alias("id"), reach("sources").alias("block"))
     )

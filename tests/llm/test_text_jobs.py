@@ -178,6 +178,19 @@ def test_passages_around_different_texts(documents, size, apart):
         assert abs(row.first_word - start) <= 4 and abs(row.end_word - start - size) <= 4
 
 
+def test_passage_made_of_common_phrases(documents):
+    passage = prose(90, 80).split()
+    size = passages.SEED_WORDS
+    texts = {i: " ".join(passage[i : i + size]) for i in range(len(passage) - size + 1)}
+    texts |= {i: f"{prose(i, 50)} {' '.join(passage)} {prose(i + 1, 50)}" for i in (500, 900)}
+    found = passages.repeated_passages(documents(texts.items())).collect()
+    assert {(r.doc_id, r.first_word, r.end_word, r.source_id) for r in found} == {(900, 50, 130, 500)}
+    # The same phrases in front of the passage, in its own source.
+    twice = {500: f"{' '.join(texts[i] for i in range(0, 76, 3))} {texts[500]}", 900: texts[900]}
+    found = passages.repeated_passages(documents(twice.items())).collect()
+    assert (50, 130, 130 + 50) in {(r.first_word, r.end_word, r.source_first) for r in found}
+
+
 def test_license_notices(documents):
     notice = licenses.NOTICES[1][1]
     texts = [(1, f"{prose(1, 30)}. Released under the MIT License. {prose(2, 5)}"), (2, f"{prose(3, 400)} {notice.upper()}"), (3, "the license"), (4, None)]
