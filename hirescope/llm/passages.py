@@ -30,11 +30,11 @@ from hirescope.llm.storage import saved
 from hirescope.llm.words import mix, shingle_hashes, split_words, text_slices
 
 SEED_WORDS = 5
-PICKED_FROM = 24
+PICKED_FROM = 8  # of 50 words with 10 changed at random, 97 % still share a seed
 SKIP_COST = 0.05  # per skipped word, in words of agreement
 BLOCK_WORDS = 64
 CHAINS_AT_ONCE = 256
-MARGIN = PICKED_FROM + SEED_WORDS
+PART_WORDS = 29  # what a part needs to count towards a passage with parts from several documents
 MISMATCH = 3  # one differing word outweighs so many equal ones when an alignment is extended
 
 PASSAGES = "doc_id long, first_word long, end_word long, source_id long, source_first long, source_end long, identity double"
@@ -97,6 +97,19 @@ def _reach(equal: np.ndarray, cost: float) -> int:
     return int(gains.argmax()) + 1 if len(gains) and gains.max() > 0 else 0
 
 
+def _widened(before: np.ndarray, after: np.ndarray, length: int, same: int, min_words: int, identity: float) -> tuple[int, int]:
+    """The fewest words to add before and after a short part, up to an equal word, that make it a passage."""
+    before, after = before[:min_words], after[:min_words]
+    if same + np.count_nonzero(before) + np.count_nonzero(after) < identity * min_words:
+        return 0, 0
+    left, right = (np.concatenate([[0], np.flatnonzero(side) + 1]) for side in (before, after))
+    sizes = length + left[:, None] + right
+    shared = same + np.arange(len(left))[:, None] + np.arange(len(right))
+    fits = (sizes >= min_words) & (shared >= identity * sizes)
+    i, j = np.unravel_index(np.where(fits, sizes, 1 << 40).argmin(), fits.shape)
+    return (int(left[i]), int(right[j])) if fits[i, j] else (0, 0)
+
+
 def agreement(words: np.ndarray, source: np.ndarray, places: np.ndarray, sources: np.ndarray) -> np.ndarray:
     """How many words are equal from each match of a chain to the next one."""
     equal = np.zeros(len(places) - 1, np.int64)
@@ -145,7 +158,13 @@ def align(
         room = min(high - at, s_high - s_at)
         after = words[at : at + room] == source[s_at : s_at + room]
         more, rest = _reach(before, cost), _reach(after, cost)
-        same = int(equal[a : b - 1].sum()) + np.count_nonzero(before[:more]) + np.count_nonzero(after[:rest])
+        inside = int(equal[a : b - 1].sum())
+        same = inside + np.count_nonzero(before[:more]) + np.count_nonzero(after[:rest])
+        length = max(at - first, s_at - s_first) + more + rest
+        if length < min_words:  # changed words near its ends must not make a passage too short
+            wider = _widened(before[more:], after[rest:], length, same, min_words, identity)
+            more, rest = more + wider[0], rest + wider[1]
+            same = inside + np.count_nonzero(before[:more]) + np.count_nonzero(after[:rest])
         first, s_first, end, s_end = first - more, s_first - more, at + rest, s_at + rest
         share = same / max(end - first, s_end - s_first, 1)
         return part(a, b, strict) if share < identity and cost < strict else (first, end, s_first, s_end, share)
@@ -169,7 +188,7 @@ def align(
             found.append(whole)
         else:
             ranges += [(a, cut), (cut, b)]
-    return [p for p in found if p[1] - p[0] >= min(MARGIN, min_words) and p[4] >= identity]
+    return [p for p in found if p[1] - p[0] >= min(PART_WORDS, min_words) and p[4] >= identity]
 
 
 def _parts(column: pa.ListArray) -> Iterator[np.ndarray]:
@@ -254,10 +273,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], ["id", "block", "words"])
 
     blocks = docs.select("doc_id", "text", id_slot().alias("slot")).mapInArrow(write_blocks, "id long, block int, words binary")
+    margin = max(min_words, PICKED_FROM + SEED_WORDS)  # the only seed of a changed passage can be at either end
     reach = lambda side: F.explode(
         F.sequence(
-            F.floor(F.greatest(F.element_at(side, 1) - MARGIN, F.lit(0)) / BLOCK_WORDS).cast("int"),
-            F.floor((F.element_at(side, -1) + MARGIN) / BLOCK_WORDS).cast("int"),
+            F.floor(F.greatest(F.element_at(side, 1) - margin, F.lit(0)) / BLOCK_WORDS).cast("int"),
+            F.floor((F.element_at(side, -1) + margin) / BLOCK_WORDS).cast("int"),
         )
     )
     # A seed and its pair can lead to two places of the source, hence both starts.

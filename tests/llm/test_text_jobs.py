@@ -191,6 +191,19 @@ def test_passage_made_of_common_phrases(documents):
     assert (50, 130, 130 + 50) in {(r.first_word, r.end_word, r.source_first) for r in found}
 
 
+def test_passages_with_scattered_changes(documents):
+    chosen, texts = random.Random(4), {}
+    for i in range(200):
+        passage = prose(1000 + i, 60).split()
+        changed = list(passage)
+        for at in chosen.sample(range(3, 57), 8):
+            changed[at] = f"other{at}"
+        texts[i] = f"{prose(2000 + i, 70)} {' '.join(passage)} {prose(3000 + i, 70)}"
+        texts[1000 + i] = f"{prose(4000 + i, 70)} {' '.join(changed)} {prose(5000 + i, 70)}"
+    found = passages.repeated_passages(documents(texts.items())).collect()
+    assert len({r.doc_id for r in found if r.source_id == r.doc_id - 1000}) >= 180
+
+
 def test_license_notices(documents):
     notice = licenses.NOTICES[1][1]
     texts = [(1, f"{prose(1, 30)}. Released under the MIT License. {prose(2, 5)}"), (2, f"{prose(3, 400)} {notice.upper()}"), (3, "the license"), (4, None)]
