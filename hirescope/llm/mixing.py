@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from hirescope.llm.storage import saved
 
@@ -26,20 +27,28 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), lambda w: w != "")
 
 
-def domain_model(labelled: DataFrame, rows: int = 4_000, vocabulary: int = 2_000) -> DataFrame:
-    """(word, evidence): log probability of a word in each domain, domains in name order.
+def domain_names(labelled: DataFrame) -> list[str]:
+    """All domains in name order."""
+    return [row[0] for row in labelled.select("domain").where("domain is not null").distinct().orderBy("domain").collect()]
+
+
+def domain_model(labelled: DataFrame, domains: list[str], rows: int = 4_000, vocabulary: int = 2_000) -> DataFrame:
+    """(word, evidence): log probability of a word in each of `domains`, in their order.
 
     labelled has columns text and domain; rows without domain are ignored. The model is fitted on
-    `rows` of them, chosen by a hash of the text (and on copies of the last text chosen), and keeps the `vocabulary` most used words.
+    about `rows` distinct texts, the same number for each domain that has as many, chosen by a hash
+    of the text. It keeps the `vocabulary` most used words.
     """
     labelled = labelled.where("domain is not null").withColumn("order", F.xxhash64("text"))
-    last = labelled.select("order").orderBy("order").limit(rows).agg(F.max("order")).first()[0]
-    sample = labelled.where(F.col("order") <= F.lit(last).cast("long"))
+    place = F.row_number().over(Window.partitionBy("domain").orderBy("order"))
+    each = -(-rows // max(len(domains), 1))
+    # Hashes are chosen first, so that no text is sorted; the choice has a bounded size.
+    chosen = labelled.select("domain", "order").distinct().withColumn("place", place).where(F.col("place") <= each).drop("place")
+    sample = labelled.join(F.broadcast(chosen), ["domain", "order"]).groupBy("domain", "order").agg(F.first("text").alias("text"))
     counts = sample.select("domain", F.explode(words_of(F.col("text"))).alias("word")).groupBy("word", "domain").count()
     counts = saved(counts, "word-counts")
-    domains = [row[0] for row in counts.select("domain").distinct().orderBy("domain").collect()]
     in_domain = [F.sum(F.when(F.col("domain") == d, F.col("count")).otherwise(0)) for d in domains]
-    totals = counts.agg(*in_domain).first() if domains else []
+    totals = [total or 0 for total in counts.agg(*in_domain).first()]
     table = counts.groupBy("word").agg(F.sum("count").alias("uses"), F.array(*in_domain).alias("uses_in"))
     table = table.orderBy(F.desc("uses"), "word").limit(vocabulary)
     logs = [F.log((F.col("uses_in")[i] + 1.0) / (total + vocabulary)) for i, total in enumerate(totals)]
@@ -100,12 +109,12 @@ def mixed_rates(
     hash of doc_id and text, so that it equals the rate on average; a document without words has
     rate 1. Domains that no labelled text has cannot be met and are ignored.
     """
-    model = saved(domain_model(labelled), "domain-model")
-    names = [row[0] for row in labelled.select("domain").where("domain is not null").distinct().orderBy("domain").collect()]
+    names = domain_names(labelled)
     row_id = F.xxhash64(F.col("doc_id"), F.col("text"))
     docs = docs.withColumn("row_id", row_id)
     if not names:
         return docs.select("*", F.lit(None).cast("long").alias("tokens"), F.lit(None).cast("array<double>").alias("posterior"), F.lit(1.0).alias("rate"), F.lit(1).cast("int").alias("copies")).drop("row_id")
+    model = saved(domain_model(labelled, names), "domain-model")
     members = saved(posteriors(docs, model, len(names)), "members")
     total, *sums = members.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.col("posterior")[d]) for d in range(len(names))]).first()
     shares = [s / total for s in sums] if total else [1.0 / len(names)] * len(names)

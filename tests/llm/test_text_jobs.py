@@ -223,6 +223,14 @@ def test_mix_meets_targets(spark):
     assert abs(sum(r.copies for r in mixed) / sum(r.rate for r in mixed) - 1) < 0.05
 
 
+def test_mix_knows_domains_with_a_single_text(spark):
+    rows = [(i, f"common {WORDS[i % 40]} n{i}", "common") for i in range(9000)]
+    rare = [(9000 + i, f"rare{i} " * 20, f"rare{i}") for i in range(5)]
+    docs = spark.createDataFrame(rows + rare, "doc_id long, text string, domain string")
+    mixed = mixing.mixed_rates(docs, docs.select("text", "domain")).where("doc_id >= 9000").orderBy("doc_id").collect()
+    assert [r.posterior.index(max(r.posterior)) for r in mixed] == [1, 2, 3, 4, 5]
+
+
 def test_quality_on_held_out_texts():
     texts = [prose(i, 60) if i % 2 else " ".join(w.upper() + "!!" for w in prose(i, 60).split()) for i in range(300)] + ["", None]
     (part,) = text_slices(pa.array(texts), 1 << 30)
