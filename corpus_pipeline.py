@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    groups = saved(jaccard_join.jaccard_groups(docs), "groups")
+    """Keep the document with the smallest doc_id of each group that shares 80 % of its five-word shingles."""
+    groups = saved(jaccard_join.jaccard_groups(docs, percent=80, words=5), "groups")
     others = groups.where("doc_id <> component_id").select("doc_id")
     some, rest = split_by_ids(docs, others)
     return some.join(others, "doc_id", "left_anti").select(*docs.columns).union(rest)

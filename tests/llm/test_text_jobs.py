@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hirescope.llm import bpe, components, fingerprints, jaccard_join, licenses, mixing, passages, quality, topk_search, toxicity, warc
 from hirescope.llm.words import split_words, text_slices
 
@@ -136,6 +137,13 @@ def test_jaccard_groups_equal_brute_force(documents, monkeypatch):
     assert jaccard_join.jaccard_groups(documents([])).count() == 0
 
 
+def test_pipeline_drops_a_copy_without_its_end(spark, documents):
+    text = prose(7, 100)
+    docs = documents([(1, text), (2, " ".join(text.split()[:82])), (3, " ".join(text.split()[:60]))])
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(0).sample(range(300), 300)
     links = spark.createDataFrame([*zip(order, order[1:], strict=False), (1000, 1001)], "a long, b long")
