@@ -33,9 +33,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return passages.without_passages(docs, saved(passages.repeated_passages(docs), "passages"))
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small languages, so that these have a larger share of all words."""
-    rates = mixing.mixed_rates(docs, docs.select("text", F.col("lang").alias("domain")))
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat documents of small sources, so that these have a larger share of all words."""
+    rates = mixing.mixed_sources(docs)
     return rates.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
@@ -48,7 +48,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
     ("repeated passages", cut_repeated_passages),
-    ("mixing", mix_languages),
+    ("mixing", mix_sources),
     ("tokens", encode),
 ]
 

@@ -1,8 +1,8 @@
 """Document rates that mix a corpus to target shares of tokens per domain.
 
-A document need not belong to one domain. A naive Bayes classifier, fitted on a labelled table,
-gives every document a posterior probability per domain, from its frequent words. Its tokens count
-towards each domain in these proportions. Rates (how often to use each document) are then fitted
+A document whose domain is known belongs to that one. To any other, a naive Bayes classifier, fitted
+on a labelled table, gives a posterior probability per domain, from its frequent words. Its tokens
+count towards each domain in these proportions. Rates (how often to use each document) are then fitted
 by projected gradient descent on weighted least squares:
 
     minimise  sum over domains d of (total_d(rates) - target_d) ** 2 / share_d,   rates >= least_rate
@@ -99,29 +99,62 @@ def fitted_rates(members: DataFrame, targets: list[float], least_rate: float = 0
 
 
 def mixed_rates(
-    docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None, flatten: float = 0.7, least_rate: float = 1.0
+    docs: DataFrame,
+    labelled: DataFrame,
+    targets: dict[str, float] | None = None,
+    flatten: float = 0.7,
+    least_rate: float = 1.0,
+    domain: Column | None = None,
 ) -> DataFrame:
     """docs with tokens, posterior, rate and copies: how often to use each document.
 
-    targets gives each domain's share of the mix; by default, the domains' shares in docs to the
-    power `flatten`, which lifts small domains. The mix has the smallest size that meets the
+    domain gives the domain of a document, or null where it is to be told from the text; by default,
+    all are. targets gives each domain's share of the mix; by default, the domains' shares in docs to
+    the power `flatten`, which lifts small domains. The mix has the smallest size that meets the
     targets without a rate below least_rate. `copies` is the rate rounded up or down at random by a
     hash of doc_id and text, so that it equals the rate on average; a document without words has
     rate 1. Domains that no labelled text has cannot be met and are ignored.
     """
     names = domain_names(labelled)
-    row_id = F.xxhash64(F.col("doc_id"), F.col("text"))
-    docs = docs.withColumn("row_id", row_id)
+    docs = docs.withColumn("row_id", F.xxhash64(F.col("doc_id"), F.col("text")))
     if not names:
         return docs.select("*", F.lit(None).cast("long").alias("tokens"), F.lit(None).cast("array<double>").alias("posterior"), F.lit(1.0).alias("rate"), F.lit(1).cast("int").alias("copies")).drop("row_id")
-    model = saved(domain_model(labelled, names), "domain-model")
-    members = saved(posteriors(docs, model, len(names)), "members")
+    is_known = F.lit(False) if domain is None else F.coalesce(domain.isin(names), F.lit(False))
+    known, others = docs.where(is_known), docs.where(~is_known)
+    told = None
+    if domain is None or not others.isEmpty():
+        model = saved(domain_model(labelled, names), "domain-model")
+        told = members = saved(posteriors(others, model, len(names)), "members").select("row_id", "tokens", "posterior")
+    if domain is not None:
+        known = known.withColumn("tokens", F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), SEPARATORS), "")).cast("long"))
+        one_of = lambda value: F.transform(F.lit(names), lambda name: (name == value).cast("double"))
+        # One row per domain is all that the fit needs of them. Words are counted before any filter, which would count them again.
+        sums = known.groupBy(domain.alias("known_domain")).agg(F.sum("tokens").alias("tokens")).withColumn("posterior", one_of(F.col("known_domain")))
+        known = known.withColumn("posterior", F.when(F.col("tokens") > 0, one_of(domain))).withColumn("tokens", F.when(F.col("tokens") > 0, F.col("tokens")))
+        members = saved(sums.select("tokens", "posterior"), "known-members")
+        members = members.union(told.select("tokens", "posterior")) if told is not None else members
+
     total, *sums = members.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.col("posterior")[d]) for d in range(len(names))]).first()
     shares = [s / total for s in sums] if total else [1.0 / len(names)] * len(names)
     wanted = [(targets or {}).get(name, 0.0) if targets else share**flatten for name, share in zip(names, shares, strict=True)]
     size = max((least_rate or 1.0) * share * sum(wanted) / w for share, w in zip(shares, wanted, strict=True) if w)
     rate = fitted_rates(members, [size * w / sum(wanted) for w in wanted], least_rate)
-    rates = members.select(F.col("row_id").alias("member_id"), "tokens", "posterior", rate.alias("rate"))
+    parts = []
+    if domain is not None:
+        parts.append(known.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(1.0)))
+    if told is not None:
+        rates = told.select(F.col("row_id").alias("member_id"), "tokens", "posterior", rate.alias("rate"))
+        joined = others.join(rates, F.col("row_id") == F.col("member_id"), "left").drop("member_id")
+        parts.append(joined.withColumn("rate", F.coalesce("rate", F.lit(1.0))))
+    rated = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
     chance = F.pmod(F.xxhash64(F.lit("copies"), "row_id"), F.lit(1 << 20)) / float(1 << 20)
-    joined = docs.join(rates, F.col("row_id") == F.col("member_id"), "left").withColumn("rate", F.coalesce("rate", F.lit(1.0)))
-    return joined.withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("row_id", "member_id")
+    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("row_id")
+
+
+def mixed_sources(docs: DataFrame) -> DataFrame:
+    """mixed_rates for a mix in which each source weighs its share of all words to the power 0.7.
+
+    Documents without source are counted towards the sources that their words are typical of.
+    """
+    source = F.col("source")
+    return mixed_rates(docs, docs.select("text", source.alias("domain")), flatten=0.7, domain=source)

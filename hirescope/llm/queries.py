@@ -64,9 +64,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to use each document for a mix in which small languages have a larger share."""
-    docs = _table(spark, data_dir, "documents")
-    rates = mixing.mixed_rates(docs, docs.select("text", F.col("lang").alias("domain")))
+    """How often to use each document for a mix in which small sources have a larger share."""
+    rates = mixing.mixed_sources(_table(spark, data_dir, "documents"))
     return rates.select("doc_id", "tokens", "posterior", "rate", "copies")
 
 

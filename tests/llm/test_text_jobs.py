@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hirescope.llm import bpe, components, fingerprints, jaccard_join, licenses, mixing, passages, quality, topk_search, toxicity, warc
+from hirescope.llm import bpe, components, fingerprints, jaccard_join, licenses, mixing, passages, quality, queries, topk_search, toxicity, warc
 from hirescope.llm.words import split_words, text_slices
 
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "ra", "si", "to") for b in ("den", "fal", "gor", "hum", "jit", "pel", "vos")]
@@ -239,6 +239,16 @@ def test_mix_knows_domains_with_a_single_text(spark):
     assert [r.posterior.index(max(r.posterior)) for r in mixed] == [1, 2, 3, 4, 5]
 
 
+def test_mix_weighs_sources(spark, tmp_path):
+    rows = [(i, prose(i, 50), "en", "large" if i % 5 else "small") for i in range(1000)]
+    odd = [(2000, prose(2000, 50), "en", None), (2001, None, "en", "small"), (2002, "", None, None)]
+    spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = {r.doc_id: r for r in queries.domain_mix(spark, str(tmp_path)).collect()}
+    small, large = (sum(mixed[i].rate * mixed[i].tokens for i in range(1000) if (i % 5 == 0) == is_small) for is_small in (True, False))
+    assert len(mixed) == 1003 and mixed[2001].rate == mixed[2002].rate == 1
+    assert abs(small / (small + large) - 0.2**0.7 / (0.2**0.7 + 0.8**0.7)) < 0.005
+
+
 def test_quality_on_held_out_texts():
     texts = [prose(i, 60) if i % 2 else " ".join(w.upper() + "!!" for w in prose(i, 60).split()) for i in range(300)] + ["", None]
     (part,) = text_slices(pa.array(texts), 1 << 30)
