@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import bpe, fingerprints, jaccard_join, licenses, mixing, passages, quality, topk_search, toxicity, warc
+from hirescope.llm import bpe, clustering, divergence, fingerprints, jaccard_join, licenses, mixing, packing, passages, quality, topk_search, toxicity, warc
 from hirescope.llm.labelled import held_out
 
 
@@ -72,3 +75,25 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices found in all texts."""
     return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of all vectors, with their inertia."""
+    return clustering.cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens, with a checksum of its ids."""
+
+    @F.arrow_udf("long")
+    def ids_crc32(token_ids: pa.Array) -> pa.Array:
+        ids, ends = token_ids.flatten().to_numpy(), np.cumsum(token_ids.value_lengths().to_numpy())
+        return pa.array([crc32(piece.astype("<u4")) for piece in np.split(ids, ends[:-1])], pa.int64())
+
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", ids_crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's most typical terms."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
