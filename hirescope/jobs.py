@@ -182,6 +182,14 @@ def sliced_kpis(spark, data_dir):
     return measures.sliced_kpis(warehouse(spark, data_dir).postings)
 
 
+def kpi_cube(spark, data_dir, filters=None):
+    """The KPIs by company, location, month and skill, alone and in pairs; `filters` act like dashboard slicers."""
+    from hirescope.plans import kpi_cube as cube
+
+    w = warehouse(spark, data_dir, stage=True)
+    return cube.kpi_cube(w.postings, w.posting_skills, w.skills, w.companies, filters)
+
+
 def skill_demand_rank(spark, data_dir):
     w = warehouse(spark, data_dir)
     return measures.skill_demand_rank(w.posting_skills, w.skills)
@@ -362,6 +370,13 @@ def replay_batch(spark, data_dir, before_run=13, replay_run=14):
 # Feed and warehouse quality reports.
 
 
+def posting_history(spark, data_dir):
+    """Every version of every posting between scrapes, with its period of validity."""
+    from hirescope.plans import history
+
+    return history.posting_history(raw(spark, data_dir))
+
+
 def source_board_mix(spark, data_dir):
     from hirescope.plans import reports
 
