@@ -367,6 +367,33 @@ def replay_batch(spark, data_dir, before_run=13, replay_run=14):
     )
 
 
+def _whole_warehouse(spark, data_dir, name) -> str:
+    """The folder of a new warehouse into which all committed runs have been loaded."""
+    from hirescope.plans import loader
+
+    path = scratch_path(spark, name)
+    loader.load_at_once(spark, raw(spark, data_dir), schedule(spark, data_dir), path)
+    return path
+
+
+def retract_batch(spark, data_dir, batch_id=7):
+    """Withdraw a faulty batch from the loaded warehouse; returns the postings left, with company names."""
+    from hirescope.plans import amendments, loader
+
+    path = _whole_warehouse(spark, data_dir, "retract")
+    amendments.withdraw_batch(spark, path, schedule(spark, data_dir), batch_id)
+    left = loader.open_warehouse(spark, path)
+    columns = [c if c != "company_id" else "company_name" for c in left["postings"].columns]
+    return left["postings"].join(left["companies"], "company_id", "left").select(*columns)
+
+
+def backfill_new_skills(spark, data_dir, names=("C++", "Jira", "Kafka", "SAS", "SPSS", "Salesforce", "Spark")):
+    """Link names that join the skill vocabulary to all postings loaded before; returns the new links."""
+    from hirescope.plans import amendments
+
+    return amendments.link_new_skills(spark, _whole_warehouse(spark, data_dir, "backfill"), names)
+
+
 # Feed and warehouse quality reports.
 
 
@@ -662,6 +689,14 @@ def next_skill_per_seeker(spark, data_dir):
     return coverage.next_skill_per_seeker(seekers.latest_seeker_profiles(profiles(spark, data_dir)), w.posting_skills, w.skills)
 
 
+def recommend_postings(spark, data_dir, k=10):
+    """The postings whose skills match each job seeker's best."""
+    from hirescope.plans import recommendations, seekers
+
+    w = warehouse(spark, data_dir, stage=True)
+    return recommendations.recommend_postings(seekers.latest_seeker_profiles(profiles(spark, data_dir)), w.postings, w.posting_skills, w.skills, k)
+
+
 def near_duplicate_postings(spark, data_dir):
     from hirescope.plans import near_duplicates
 

@@ -19,7 +19,7 @@ from hirescope.functions import (
     parse_posted_date,
     parse_salary,
 )
-from hirescope.vocab import FEED_COLUMNS
+from hirescope.vocab import FEED_COLUMNS, SKILL_CATALOG
 
 AUDIT_COLUMNS = (
     "rows_in_raw",
@@ -78,7 +78,7 @@ def quality_audit(feed: DataFrame) -> DataFrame:
     return audit.select([F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in AUDIT_COLUMNS])
 
 
-def parsed_columns(prefix: str = "") -> dict[str, Column]:
+def parsed_columns(prefix: str = "", catalog: dict[str, str] = SKILL_CATALOG) -> dict[str, Column]:
     """The five derived columns of a cleaned posting."""
     pay = parse_salary(F.col(prefix + "salary_range"))
     return {
@@ -86,16 +86,16 @@ def parsed_columns(prefix: str = "") -> dict[str, Column]:
         "salary_min_lpa": pay["salary_min_lpa"],
         "salary_max_lpa": pay["salary_max_lpa"],
         "location_clean": normalize_location(F.col(prefix + "location")),
-        "skills_found": extract_skills(F.col(prefix + "description")),
+        "skills_found": extract_skills(F.col(prefix + "description"), catalog),
     }
 
 
 CLEANED_COLUMNS = ("ingest_seq", "batch_id", *FEED_COLUMNS)
 
 
-def clean_kept(kept: DataFrame) -> DataFrame:
+def clean_kept(kept: DataFrame, catalog: dict[str, str] = SKILL_CATALOG) -> DataFrame:
     """Add parsed dates, pay, places and skills to already deduplicated rows."""
-    return kept.withColumns(parsed_columns())
+    return kept.withColumns(parsed_columns(catalog=catalog))
 
 
 def clean_postings(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,11 @@ that wrote its rows. A run writes companies, skills, postings, posting_skills an
 quarantine, and writes its load_log partition last. Readers keep only runs that have a
 load_log partition, so a run is visible entirely or not at all. A retry overwrites the run's
 partitions, so partial output of an interrupted attempt never survives and never shows.
+
+Later corrections (`hirescope.plans.amendments`) never touch these files. An amendment adds rows in a
+folder of its own, names runs whose earlier rows no longer count, and takes effect with the
+row it writes last to the amendment log. The cleaned rows of every run stay, too: corrections read
+them instead of cleaning the feed again.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from hirescope.operators.cleaning import CLEANED_COLUMNS, audit_counts, clean_ke
 from hirescope.operators.warehouse import (
     bridge_firsts,
     company_firsts,
+    first_postings,
     link_skills,
     load_log_rows,
     loadable,
@@ -30,13 +36,16 @@ from hirescope.operators.warehouse import (
     shape_postings,
     skill_firsts,
 )
+from hirescope.plans.warehouse import committed_runs
 from hirescope.sources.tables import conform
 from hirescope.vocab import SKILL_CATALOG
 
 DATA_TABLES = ("companies", "skills", "postings", "posting_skills")
 QUARANTINE = "quarantine"
 LOG = "load_log"
-STAGING = "_staging"
+CLEANED = "cleaned_rows"
+AMENDMENTS = "amendments"
+AMENDMENT_LOG = "amendment_log"
 
 QUARANTINE_SCHEMA = "ingest_seq long, reason string, posting_id string, title string, batch_id long"
 
@@ -53,6 +62,14 @@ class Run:
     load_id: int
 
 
+@dataclass(frozen=True)
+class Amendment:
+    """A correction: rows written earlier for the withdrawn runs no longer count."""
+
+    number: int
+    withdrawn: tuple[int, ...]
+
+
 def committed_run_ids(spark: SparkSession, path: str) -> list[int]:
     """Runs whose load_log partition exists, in run_id order. The log holds one row per
     run, so it is small enough to read on the driver."""
@@ -73,12 +90,13 @@ def open_warehouse(
 ) -> dict[str, DataFrame]:
     """The five tables as readers see them: rows of committed runs only.
 
-    Only the committed partitions are listed, so uncommitted output is never scanned.
+    Partitions of other runs are pruned, so uncommitted output is never scanned.
     With `upto_run`, the warehouse as it was after that run.
     """
     if runs is None:
         runs = committed_run_ids(spark, path)
     runs = [r for r in runs if upto_run is None or r <= upto_run]
+    changes = committed_amendments(spark, path)
     out = {}
     for table in (*DATA_TABLES, LOG):
         schema = schemas.WAREHOUSE_TABLES[table]
@@ -86,16 +104,30 @@ def open_warehouse(
             df = spark.createDataFrame([], schema)
             out[table] = df.withColumn("run_id", F.lit(None).cast("long")) if keep_run_id else df
             continue
-        tagged = StructType([*schema.fields, StructField("run_id", LongType())])
-        df = (
-            spark.read.schema(tagged)
-            .option("basePath", f"{path}/{table}")
-            .parquet(*[f"{path}/{table}/run_id={r}" for r in runs])
-        )
+        withdrawn = {r for a in changes for r in a.withdrawn} if table != LOG else set()
+        df = _run_rows(spark, f"{path}/{table}", schema, set(runs) - withdrawn)
+        for a in changes if table != LOG else []:
+            later = {r for other in changes if other.number > a.number for r in other.withdrawn}
+            df = df.unionByName(_run_rows(spark, f"{path}/{AMENDMENTS}/{a.number}/{table}", schema, set(runs) - later))
         out[table] = df if keep_run_id else df.drop("run_id")
     return out
 
 
+def _run_rows(spark: SparkSession, folder: str, schema: StructType, runs: set[int]) -> DataFrame:
+    """The rows of these runs in a table partitioned by run_id."""
+    tagged = StructType([*schema.fields, StructField("run_id", LongType())])
+    return spark.read.schema(tagged).parquet(folder).where(F.col("run_id").isin(sorted(runs)))
+
+
+def committed_amendments(spark: SparkSession, path: str) -> list[Amendment]:
+    """Corrections made after loading, in order. The log has one short row for each."""
+    try:
+        log = spark.read.schema("number long, withdrawn array<long>").parquet(f"{path}/{AMENDMENT_LOG}")
+    except AnalysisException:
+        return []
+    return [Amendment(r["number"], tuple(r["withdrawn"])) for r in log.orderBy("number").collect()]
+
+
 def _max_ids(companies: DataFrame, skills: DataFrame) -> tuple[int, int]:
     """The largest company_id and skill_id so far, read in one small job."""
     both = companies.agg(F.max("company_id").alias("m")).unionByName(skills.agg(F.max("skill_id").alias("m")))
@@ -129,9 +161,9 @@ def apply_run(
     existing = open_warehouse(spark, path, runs=committed)
 
     kept = first_rows(batch.select(*CLEANED_COLUMNS), count_as="copies").withColumn("load_id", F.lit(run.load_id).cast("long"))
-    # Parse once: the cleaned rows of the run are staged and every table reads the copy.
-    stage = f"{path}/{STAGING}/run_id={run.run_id}"
-    clean_kept(kept).write.mode("overwrite").parquet(stage)
+    # Parse once: every table reads this copy, and so do later corrections.
+    stage = f"{path}/{CLEANED}/run_id={run.run_id}"
+    clean_kept(kept, catalog).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     loaded = staged.where(loadable(staged))
     loads = spark.createDataFrame([(run.load_id, run.batch_id, run.run_id, run.run_timestamp)], "load_id long, batch_id long, run_id long, run_timestamp timestamp_ntz")
@@ -182,7 +214,40 @@ def apply_run(
     return True
 
 
-def rejected_rows(cleaned: DataFrame) -> DataFrame:
+def load_at_once(spark: SparkSession, raw: DataFrame, schedule: DataFrame, path: str, catalog: dict[str, str] = SKILL_CATALOG) -> None:
+    """Load all committed runs into a new warehouse in one pass, with the rows that run-by-run loads leave.
+
+    `path` must be unused. A load that stops halfway is started again in another folder.
+    """
+    loads = committed_runs(schedule).checkpoint()
+    run_ids = F.broadcast(loads.select("load_id", "run_id"))  # one row per run
+
+    def write(df: DataFrame, table: str, schema: StructType | None = None) -> None:
+        tagged = df.join(run_ids, "load_id")
+        tagged = tagged if schema is None else tagged.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], "run_id")
+        tagged.write.partitionBy("run_id").parquet(f"{path}/{table}")
+
+    batch_first = loads.groupBy("batch_id").agg(F.min("load_id").alias("load_id"))
+    kept = first_rows(raw.select(*CLEANED_COLUMNS), keys=("batch_id", "posting_id"), count_as="copies")
+    write(clean_kept(kept.join(F.broadcast(batch_first), "batch_id"), catalog), CLEANED)
+    cleaned = cleaned_rows(spark, path)
+    loaded = cleaned.where(loadable(cleaned))
+    companies, skills = number_companies(company_firsts(loaded)), number_skills(skill_firsts(loaded), catalog=catalog)
+    first_loads = company_firsts(loaded).select("company_name", F.col("first.load_id").alias("load_id"))
+    write(companies.join(first_loads, "company_name"), "companies", schemas.COMPANIES)
+    write(skills.join(skill_firsts(loaded).withColumnRenamed("first_load", "load_id"), "skill_name"), "skills", schemas.SKILLS)
+    write(shape_postings(first_postings(loaded), companies, loads), "postings", schemas.POSTINGS)
+    write(link_skills(bridge_firsts(loaded), skills), "posting_skills", schemas.POSTING_SKILLS)
+    write(rejected_rows(cleaned, "load_id"), QUARANTINE, StructType.fromDDL(QUARANTINE_SCHEMA))
+    write(load_log_rows(audit_counts(cleaned, group_by=["batch_id"]), loads), LOG, schemas.LOAD_LOG)
+
+
+def cleaned_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The deduplicated and parsed feed rows of every run, with its load_id and run_id."""
+    return spark.read.option("mergeSchema", "false").parquet(f"{path}/{CLEANED}").withColumn("run_id", F.col("run_id").cast("long"))
+
+
+def rejected_rows(cleaned: DataFrame, *others: str) -> DataFrame:
     """One row per kept row and reason it cannot be loaded: a null posting_id or title."""
     reasons = F.filter(
         F.array(
@@ -192,7 +257,7 @@ def rejected_rows(cleaned: DataFrame) -> DataFrame:
         lambda r: r.isNotNull(),
     )
     return cleaned.where(~loadable(cleaned)).select(
-        "ingest_seq", F.explode(reasons).alias("reason"), "posting_id", "title", "batch_id"
+        "ingest_seq", F.explode(reasons).alias("reason"), "posting_id", "title", "batch_id", *others
     )
 
 
