@@ -147,8 +147,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(value), pa.string()), *named, pa.array(value, pa.int64())], ["lang", "source", "item", "value"])
 
     alike = terms.groupBy("lang", "by_source").agg(F.count(F.lit(1)).alias("n"))
-    ordered = alike.repartitionByRange("lang", "by_source").sortWithinPartitions("lang", "by_source")
-    sums = ordered.mapInArrow(compare, "lang string, source string, item string, value long").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    sums = alike.sortWithinPartitions("lang", "by_source").mapInArrow(compare, "lang string, source string, item string, value long").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     sums = saved(sums, "differences")
     sums = sums.union(sums.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
     names = groups.select("lang", "source")

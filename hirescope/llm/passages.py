@@ -34,6 +34,7 @@ PICKED_FROM = 8  # of 50 words with 10 changed at random, 97 % still share a see
 SKIP_COST = 0.05  # per skipped word, in words of agreement
 BLOCK_WORDS = 64
 CHAINS_AT_ONCE = 256
+COMMON_SHARE = 2000
 PART_WORDS = 29  # what a part needs to count towards a passage with parts from several documents
 MISMATCH = 3  # one differing word outweighs so many equal ones when an alignment is extended
 
@@ -51,10 +52,87 @@ def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[places], places
 
 
-def paired(seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds of one text and its pairs of neighbouring seeds, which stand where their first one does."""
-    pairs = mix(mix(seeds[:-1]) + seeds[1:])
-    return np.concatenate([seeds, pairs]), np.concatenate([places, places[:-1]])
+def read_seeds(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, doc_ids, positions) of packed seeds: every seed, and every pair of neighbouring seeds at the first one's place."""
+    sizes = batch.column("n").to_numpy()
+    rows = np.repeat(np.arange(len(batch)), sizes)
+    seeds = np.frombuffer(b"".join(batch.column("seeds").to_pylist()), np.uint64)
+    steps = np.concatenate([[0], np.cumsum(np.frombuffer(b"".join(batch.column("steps").to_pylist()), np.uint8), dtype=np.int64)])
+    places = (steps[1:] - steps[np.cumsum(sizes) - sizes][rows]).astype(np.int32)
+    ids = batch.column("doc_id").to_numpy()[rows]
+    near = np.flatnonzero(rows[1:] == rows[:-1])
+    pairs = mix(mix(seeds[near]) + seeds[near + 1])
+    return np.concatenate([seeds, pairs]).view(np.int64), np.concatenate([ids, ids[near]]), np.concatenate([places, places[near]])
+
+
+def seed_matches(packed: DataFrame) -> DataFrame:
+    """(doc_id, source_id, place, source_place) of every seed or pair and its first occurrence, that in the smallest doc_id.
+
+    Keys are dealt to tasks and sorted there, so a key's first row is its source. Keys with a share of 1 /
+    COMMON_SHARE or more would overload a task. Such a key has that share in some batch, too, so counting per batch
+    finds it. There are at most COMMON_SHARE, and their sources are sent to all tasks instead.
+    """
+
+    def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, counts = np.unique(read_seeds(batch)[0], return_counts=True)
+            common = counts * 2 * COMMON_SHARE >= counts.sum()
+            yield pa.RecordBatch.from_arrays([pa.array(keys[common]), pa.array(counts[common])], ["seed", "n"])
+
+    total = packed.agg(F.sum(2 * F.col("n") - 1)).first()[0] or 0
+    counts = packed.mapInArrow(count_common, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    common = np.sort(np.array([r[0] for r in counts.where(F.col("n") * (2 * COMMON_SHARE) >= total).collect()], np.int64))
+
+    def find(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(which keys are common, their positions in `common`)."""
+        at = np.minimum(np.searchsorted(common, keys), max(len(common) - 1, 0))
+        found = common[at] == keys if len(common) else np.zeros(len(keys), bool)
+        return found, at[found]
+
+    def first_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, ids, places = read_seeds(batch)
+            found, at = find(keys)
+            ids, places = ids[found], places[found]
+            order = np.lexsort((places, ids, at))
+            present, firsts = np.unique(at[order], return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(ids[order][firsts]), pa.array(places[order][firsts])], ["i", "doc_id", "place"])
+
+    firsts = packed.mapInArrow(first_common, "i long, doc_id long, place int").groupBy("i").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    sources = np.array([(r[1][0], r[1][1]) for r in firsts.orderBy("i").collect()], np.int64).reshape(-1, 2)
+    names = ["doc_id", "source_id", "place", "source_place"]
+
+    def match_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, ids, places = read_seeds(batch)
+            found, at = find(keys)
+            columns = ids[found], sources[at, 0], places[found], sources[at, 1].astype(np.int32)
+            others = columns[0] != columns[1]
+            yield pa.RecordBatch.from_arrays([pa.array(c[others]) for c in columns], names)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = read_seeds(batch)
+            rare = ~find(columns[0])[0]
+            yield pa.RecordBatch.from_arrays([pa.array(c[rare]) for c in columns], ["seed", "doc_id", "place"])
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((3, 0), np.int64)
+        for batch in batches:
+            # The row before this batch, with its source in place of itself, goes first.
+            keys, ids, places = (np.concatenate([before, column.to_numpy()]) for before, column in zip(last, batch.columns, strict=True))
+            if not len(keys):
+                continue
+            starts = np.concatenate([[True], keys[1:] != keys[:-1]])
+            source = np.maximum.accumulate(np.where(starts, np.arange(len(keys)), 0))
+            last = np.array([[keys[-1]], [ids[source[-1]]], [places[source[-1]]]])
+            others = ids != ids[source]
+            columns = ids, ids[source], places.astype(np.int32), places[source].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(c[others]) for c in columns], names)
+
+    kind = "doc_id long, source_id long, place int, source_place int"
+    rare = packed.mapInArrow(deal, "seed long, doc_id long, place int").repartition("seed").sortWithinPartitions("seed", "doc_id", "place")
+    return rare.mapInArrow(match, kind).union(packed.mapInArrow(match_common, kind))
 
 
 def chains(places: np.ndarray, sources: np.ndarray) -> list[np.ndarray]:
@@ -229,17 +307,18 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 words = split_words(texts, lower=True)
-                found = [paired(*seed_places(words.hashes[a:b])) for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
-                ids = np.repeat(batch.column(0).to_numpy()[texts.first : texts.first + len(texts)], [len(p) for _, p in found])
-                seeds, places = np.concatenate([s for s, _ in found]).view(np.int64), np.concatenate([p for _, p in found])
-                yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(ids), pa.array(places.astype(np.int32))], ["seed", "doc_id", "place"])
-
-    # Saved, as finding the seeds costs more than reading them twice.
-    seeds = saved(docs.mapInArrow(write_seeds, "seed long, doc_id long, place int"), "seeds")
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    firsts = firsts.where("first.doc_id < last").select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
-    # Saved, so that the join shuffles both sides anew and Spark can split the partition of a very common seed.
-    matches = seeds.join(saved(firsts, "first-seeds"), "seed").where("doc_id <> source_id")
+                found = [seed_places(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
+                rows = [i for i, (seeds, _) in enumerate(found) if len(seeds)]
+                seeds = [found[i][0].tobytes() for i in rows]
+                steps = [np.diff(found[i][1], prepend=0).astype(np.uint8).tobytes() for i in rows]  # PICKED_FROM at most
+                ids = batch.column(0).slice(texts.first, len(texts)).take(pa.array(rows, pa.int64()))
+                sizes = pa.array([len(found[i][0]) for i in rows], pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(seeds, pa.binary()), pa.array(steps, pa.binary())], ["doc_id", "n", "seeds", "steps"])
+
+    # Saved, as finding the seeds costs more than reading them again.
+    packed = saved(docs.mapInArrow(write_seeds, "doc_id long, n long, seeds binary, steps binary"), "seeds")
+    # Dealt out before they are collected, since rows are smaller than lists of one or two.
+    matches = seed_matches(packed).repartition("doc_id", "source_id")
     pairs = matches.groupBy("doc_id", "source_id").agg(F.sort_array(F.collect_set(F.struct("place", "source_place"))).alias("matches"))
 
     def write_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

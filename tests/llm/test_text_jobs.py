@@ -274,3 +274,15 @@ def test_toxicity_on_held_out_texts(documents):
     scores = {r.doc_id: r.p for r in rows}
     right = sum((scores[i] >= toxicity.THRESHOLD) == (labels[300 + i] == 1) for i in range(100))
     assert right >= 95 and scores[900] == scores[901] == 0
+
+
+def test_common_seeds_need_no_task_of_their_own(documents, monkeypatch):
+    """Whether many, some or no seeds count as common, the same passages are found."""
+    shared, often = prose(7000, 60), prose(7001, 55)
+    texts = {i: f"{prose(7100 + i, 40)} {often} {prose(7200 + i, 40)} {shared if i % 5 == 0 else ''}" for i in range(40)}
+    docs, found = documents(texts.items()).repartition(4), []
+    for share in (1, 20, 100_000):
+        monkeypatch.setattr(passages, "COMMON_SHARE", share)
+        found.append(sorted(map(tuple, passages.repeated_passages(docs).collect())))
+    assert found[0] == found[1] == found[2]
+    assert len({row[0] for row in found[0]}) == 39
