@@ -169,6 +169,16 @@ def chains(places: np.ndarray, sources: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+def is_one_chain(places: np.ndarray, sources: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each group of matches, whether `chains` surely joins all: both positions rise, and every gap costs less than a match adds."""
+    if not len(starts):
+        return np.zeros(0, bool)
+    steps = np.diff(places.astype(np.int64)), np.diff(sources.astype(np.int64))
+    joined = np.concatenate([[True], (steps[0] > 0) & (steps[1] > 0) & (SKIP_COST * (steps[0] + steps[1]) < SEED_WORDS)])
+    joined[starts] = True
+    return np.logical_and.reduceat(joined, starts)
+
+
 def _reach(equal: np.ndarray, cost: float) -> int:
     """How many words to take from the start so that agreement outweighs differences most."""
     gains = np.cumsum(np.where(equal, 1, -cost))
@@ -287,8 +297,8 @@ def _windows(column: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
     new[1:] = (sides[1:] != sides[:-1]) | (numbers[1:] != numbers[:-1])
     if not new.all():
         sides, numbers, words = sides[new], numbers[new], words.filter(pa.array(new))
-    ends = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy() // 4)])
-    data = np.frombuffer(b"".join(words.to_pylist()), np.uint32)
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy() // 2)])
+    data = np.frombuffer(b"".join(words.to_pylist()), np.uint16)
     bounds = np.searchsorted(sides, np.arange(2 * len(column) + 1)).tolist()
     for a, b in zip(bounds, bounds[1:], strict=False):
         yield int(numbers[a]) * BLOCK_WORDS, data[ends[a] : ends[b]]
@@ -322,15 +332,20 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
     pairs = matches.groupBy("doc_id", "source_id").agg(F.sort_array(F.collect_set(F.struct("place", "source_place"))).alias("matches"))
 
     def write_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "source_id", "places", "sources"]
         for batch in batches:
-            rows = []
-            for doc_id, source_id, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                places = np.array([m["place"] for m in found])
-                sources = np.array([m["source_place"] for m in found])
-                rows += [(doc_id, source_id, places[c], sources[c]) for c in chains(places, sources)]
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
+            sizes = batch.column("matches").value_lengths().to_numpy()
+            places, sources = (side.to_numpy() for side in batch.column("matches").flatten().flatten())
+            ends = np.cumsum(sizes, dtype=np.int64)
+            whole = is_one_chain(places, sources, ends - sizes)
+            found = [(i, ends[i] - sizes[i] + np.arange(sizes[i])) for i in np.flatnonzero(whole).tolist()]
+            for i in np.flatnonzero(~whole).tolist():
+                some = slice(ends[i] - sizes[i], ends[i])
+                found += [(i, some.start + chain) for chain in chains(places[some], sources[some])]
+            rows = pa.array([i for i, _ in found], pa.int64())
+            order = np.concatenate([np.zeros(0, np.int64), *(chain for _, chain in found)])
+            bounds = pa.array(np.cumsum([0, *(len(chain) for _, chain in found)]), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(side[order])) for side in (places, sources)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *lists], ["doc_id", "source_id", "places", "sources"])
 
     chained = saved(pairs.mapInArrow(write_chains, "doc_id long, source_id long, places array<int>, sources array<int>"), "chains")
 
@@ -342,7 +357,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.
             some = passed(batch, wanted)
             for texts in text_slices(some.column(1)):
                 words = split_words(texts, lower=True)
-                short = (words.hashes >> np.uint64(32)).astype(np.uint32)
+                # 16 bits are enough next to a shared seed: one of 65,536 differing words counts as equal.
+                short = (words.hashes >> np.uint64(48)).astype(np.uint16)
                 rows = [
                     (some.column(0)[texts.first + i].as_py(), k, short[at : min(at + BLOCK_WORDS, words.bounds[i + 1])].tobytes())
                     for i in range(len(texts))

@@ -286,3 +286,15 @@ def test_common_seeds_need_no_task_of_their_own(documents, monkeypatch):
         found.append(sorted(map(tuple, passages.repeated_passages(docs).collect())))
     assert found[0] == found[1] == found[2]
     assert len({row[0] for row in found[0]}) == 39
+
+
+def test_simple_groups_of_matches_are_one_chain():
+    draw = np.random.default_rng(8)
+    sizes = draw.integers(1, 7, 3000)
+    groups = [(np.sort(draw.integers(0, 120, n)), np.sort(draw.integers(0, 120, n)) if n % 2 else draw.integers(0, 120, n)) for n in sizes]
+    places, sources = (np.concatenate(side) for side in zip(*groups, strict=True))
+    whole = passages.is_one_chain(places, sources, np.cumsum(sizes) - sizes)
+    assert 500 < whole.sum() < 2500
+    for one, (own, other) in zip(whole, groups, strict=True):
+        if one:
+            assert [chain.tolist() for chain in passages.chains(own, other)] == [list(range(len(own)))]
