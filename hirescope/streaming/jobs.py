@@ -31,6 +31,10 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+class LateRows(RuntimeError):
+    """Rows of a batch arrived after it had been handled as complete. They are kept, but no result has them."""
+
+
 def for_each_complete_batch(
     spark: SparkSession,
     landing: str,
@@ -43,22 +47,26 @@ def for_each_complete_batch(
     """Call handle(rows, batch_id) once for every complete batch, in batch order.
 
     `state` holds the arrived rows and the finished batches. With input_ended, the latest batch is
-    complete when all files there are have been read; otherwise it waits for the next call.
+    complete when all files there are have been read; otherwise it waits for the next call. Rows that
+    arrive for a finished batch raise LateRows, now and in every later call, so none is lost unseen.
     """
     arrived_path, done_path = f"{state}/arrived", f"{state}/finished"
 
     def finish(session: SparkSession, before: int | None, with_latest: bool) -> None:
         arrived = read_epochs(session, arrived_path, schemas.RAW_POSTINGS, before=before).drop("epoch")
-        # One number per monthly batch, hence a short list.
-        ids = sorted(r[0] for r in arrived.select("batch_id").distinct().collect())
+        # One row per monthly batch, hence a short list.
+        sizes = dict(sorted(map(tuple, arrived.groupBy("batch_id").count().collect())))
         try:
-            done = {r[0] for r in session.read.schema("batch_id long").parquet(done_path).collect()}
+            done = dict(map(tuple, session.read.schema("batch_id long, n_rows long").parquet(done_path).select("batch_id", "n_rows").collect()))
         except AnalysisException:
-            done = set()
-        for batch_id in ids if with_latest else ids[:-1]:
+            done = {}
+        for batch_id in list(sizes) if with_latest else list(sizes)[:-1]:
             if batch_id not in done:
                 handle(arrived.where(F.col("batch_id") == batch_id), batch_id)
-                session.range(batch_id, batch_id + 1).toDF("batch_id").write.mode("overwrite").parquet(f"{done_path}/batch={batch_id}")
+                finished = session.createDataFrame([(batch_id, sizes[batch_id])], "batch_id long, n_rows long")
+                finished.write.mode("overwrite").parquet(f"{done_path}/batch={batch_id}")
+        if late := {b: sizes[b] - n for b, n in done.items() if sizes.get(b, 0) > n}:
+            raise LateRows(f"rows arrived for finished batches (batch: rows): {late}")
 
     def arrive(rows: DataFrame, epoch: int) -> None:
         rows.write.mode("overwrite").parquet(epoch_partition(arrived_path, epoch))

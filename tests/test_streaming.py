@@ -6,6 +6,8 @@ The feed rows are made up for the test.
 import datetime as dt
 import os
 
+import pytest
+
 from hirescope import schemas
 from hirescope.plans import loader
 from hirescope.sources.feed import null_na_tokens
@@ -90,3 +92,14 @@ def test_batches_in_several_files_are_loaded_whole(spark, workdir, data_root):
         assert sorted(map(str, table.collect())) == sorted(map(str, tables[name].collect())), name
     assert [r.batch_id for r in audits.collect()] == [1, 2, 3]
     assert [r.rows_in_raw for r in audits.collect()] == [r.rows_in_raw for r in expected["load_log"].orderBy("load_id").collect()]
+
+
+def test_rows_of_a_finished_batch_are_not_lost_unseen(spark, workdir):
+    day, landing = dt.datetime(2025, 3, 10), os.path.join(workdir, "landing")
+    run = lambda: streams.stream_dedup_feed(spark, f"{landing}/*", f"{workdir}/sink", f"{workdir}/checkpoint")
+    _land(spark, landing, [[_row(1, 1, day, "A")]])
+    assert [r.posting_id for r in run().collect()] == ["A"]
+    spark.createDataFrame([_row(2, 1, day, "B")], schemas.RAW_POSTINGS).write.parquet(os.path.join(landing, "late"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="finished batches"):
+            run()
