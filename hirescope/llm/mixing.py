@@ -1,14 +1,15 @@
-"""Document rates that mix a corpus to target shares of tokens per domain.
+"""Document rates that mix a corpus to target shares of tokens per source and per domain.
 
-A document whose domain is known belongs to that one. To any other, a naive Bayes classifier, fitted
-on a labelled table, gives a posterior probability per domain, from its frequent words. Its tokens
-count towards each domain in these proportions. Rates (how often to use each document) are then fitted
-by projected gradient descent on weighted least squares:
+The source of a document is known. Its domain (its language, say) is told from its text: a naive Bayes
+classifier, fitted on a labelled table, gives every document a posterior probability per domain, from its
+frequent words. The document's tokens count towards each domain in these proportions. Rates (how often to
+use each document) are then fitted to both kinds of targets at once, by projected gradient descent on
+weighted least squares:
 
-    minimise  sum over domains d of (total_d(rates) - target_d) ** 2 / share_d,   rates >= least_rate
+    minimise  sum over sources and domains g of (total_g(rates) - target_g) ** 2 / share_g,   rates >= least_rate
 
-Each step is one aggregate over the documents; the driver sees one number per domain. Everything
-runs as DataFrame expressions.
+Documents of one source with the same posterior get the same rate, so a step only reads one row for each
+such group. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import Window
 from hirescope.llm.storage import saved
 
 SEPARATORS = "[ \\t-\\r]+"
+# A document has one source and memberships that add up to 1, so descent is stable for steps below 1.
+STEP = 2 / 3
 
 
 def words_of(text: Column) -> Column:
@@ -55,106 +58,118 @@ def domain_model(labelled: DataFrame, domains: list[str], rows: int = 4_000, voc
     return table.select("word", F.array(*logs).cast("array<double>").alias("evidence"))
 
 
-def posteriors(docs: DataFrame, model: DataFrame, domains: int, certainty: float = 20.0) -> DataFrame:
-    """docs with `tokens`, the number of words, and `posterior`, one probability per domain.
+def memberships(docs: DataFrame, model: DataFrame, domains: int, certainty: float = 20.0) -> DataFrame:
+    """(row_id, source, equal_rows, tokens, posterior) of each row of docs (row_id, source, text) with words.
 
     The evidence of a document is that of its average known word, times `certainty`, so that long
-    texts keep soft memberships. Texts without known words belong to all domains alike.
+    texts keep soft memberships. Texts without known words belong to all domains alike. Posteriors are
+    rounded to a 25th of an even share. Rows with equal row_id are one row here.
     """
     evidence = [F.avg(F.col("evidence")[i]).alias(f"e{i}") for i in range(domains)]
+    words = docs.select("row_id", "source", F.posexplode(words_of(F.col("text"))).alias("place", "word"))
+    equal_rows = F.count_if(F.col("place") == 0)
     # The model has a fixed number of words, hence a bounded size.
-    words = docs.select("row_id", F.explode(words_of(F.col("text"))).alias("word")).join(F.broadcast(model), "word", "left")
-    scored = words.groupBy("row_id").agg(F.count(F.lit(1)).alias("tokens"), *evidence)
+    scored = words.join(F.broadcast(model), "word", "left").groupBy("row_id").agg(
+        F.first("source").alias("source"), equal_rows.alias("equal_rows"), (F.count(F.lit(1)) / equal_rows).cast("long").alias("tokens"), *evidence
+    )
     scores = [F.coalesce(F.col(f"e{i}"), F.lit(0.0)) * certainty for i in range(domains)]
     highest = F.greatest(*scores) if domains > 1 else scores[0]
-    weights = F.array(*[F.exp(s - highest) for s in scores])
-    total = F.aggregate(weights, F.lit(0.0), lambda a, w: a + w)
-    return scored.select("row_id", "tokens", F.transform(weights, lambda w: w / total).alias("posterior"))
+    added = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+    scored = scored.withColumn("weights", F.array(*[F.exp(s - highest) for s in scores]))
+    scored = scored.withColumn("weights", F.transform("weights", lambda w: F.round(w / added(F.col("weights")) * 25 * domains)))
+    return scored.select("row_id", "source", "equal_rows", "tokens", F.transform("weights", lambda w: w / added(F.col("weights"))).alias("posterior"))
 
 
-def fitted_rates(members: DataFrame, targets: list[float], least_rate: float = 0.0, tolerance: float = 1e-4) -> Column:
-    """The rate of each row of members (tokens, posterior) as an expression over these columns.
+def fitted_rates(
+    groups: DataFrame,
+    targets: dict[int, float] | None = None,
+    source_targets: dict[str, float] | None = None,
+    domains: int = 1,
+    flatten: float = 0.7,
+    least_rate: float = 1.0,
+    tolerance: float = 1e-4,
+) -> DataFrame:
+    """groups (source, posterior, tokens) with their `rate`.
 
-    targets are expected token totals per domain, as multiples of the corpus total. Descent stops
-    when no domain's total moves by more than `tolerance` of the corpus in a step.
+    Descent stops when a step moves no more than `tolerance` of the corpus.
     """
-    domains = range(len(targets))
-    part = lambda rate, d: F.sum(F.col("tokens") * F.col("posterior")[d] * rate)
-    total, *shares = members.agg(F.sum("tokens"), *[part(F.lit(1.0), d) for d in domains]).first()
-    rate, steps = F.lit(max(1.0, least_rate)), []
+    in_domains = [F.sum(F.col("tokens") * F.col("posterior")[d]) for d in range(domains)]
+    total, *sums = groups.agg(F.sum("tokens"), *in_domains).first()
     if not total:
-        return rate
-    shares = [max(s / total, 1e-12) for s in shares]
-    before = None
+        return groups.withColumn("rate", F.lit(1.0))
+    shares = [x / total for x in sums]
+    wanted = [targets.get(d, 0.0) if targets else share**flatten for d, share in enumerate(shares)]
+    wanted = [w / sum(wanted) for w in wanted] if sum(wanted) else shares
+
+    share = F.sum("tokens") / F.lit(float(total))
+    sources = groups.where("source is not null").groupBy("source").agg(share.alias("source_share"))
+    if source_targets:
+        weight = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for item in source_targets.items() for x in item]), F.col("source")), F.lit(0.0))
+    else:
+        weight = F.col("source_share") ** flatten
+    sources = saved(sources.withColumn("weight", weight.cast("double")), "source-shares")
+    ratio = F.max(F.when(F.col("weight") > 0, F.col("source_share") / F.col("weight")))
+    known, weights, highest = sources.agg(F.sum("source_share"), F.sum("weight"), ratio).first()
+    # The smallest mix in which no rate has to be below least_rate, if domains are spread evenly over sources.
+    size = (least_rate or 1.0) * max((s / w for s, w in zip(shares, wanted, strict=True) if w), default=1.0)
+    size *= highest * weights / known if weights else 1.0
+    wanted_source = F.col("weight") * (size * known / weights) if weights else F.col("source_share") * size
+
+    state = groups.join(sources.withColumn("source_target", wanted_source).drop("weight"), "source", "left")
+    state = saved(state.select("*", (F.col("tokens") / total).alias("part"), F.lit(float(size)).alias("rate")), "rates")
     while True:
-        now = [x / total for x in members.agg(*[part(rate, d) for d in domains]).first()]
-        if before and max(abs(a - b) for a, b in zip(now, before, strict=True)) <= tolerance:
-            return rate
-        before = now
-        steps.append(F.array(*[F.lit((now[d] - targets[d]) / shares[d]) for d in domains]))
-        # Rates are replayed from all gradients so far; the expression's size does not depend on the rows.
-        slope = lambda gradient: sum((F.col("posterior")[d] * gradient[d] for d in domains), F.lit(0.0))
-        start = F.lit(max(1.0, least_rate))
-        rate = F.aggregate(F.array(*steps), start, lambda r, g: F.greatest(F.lit(least_rate), r - slope(g)))
+        now = state.agg(*[F.sum(F.col("part") * F.col("rate") * F.col("posterior")[d]) for d in range(domains)]).first()
+        excess = [(x - size * w) / s if s else 0.0 for x, w, s in zip(now, wanted, shares, strict=True)]
+        pull = sum((F.col("posterior")[d] * e for d, e in enumerate(excess)), F.lit(0.0))
+        in_source = state.groupBy("source").agg(F.sum(F.col("part") * F.col("rate")).alias("in_source"))
+        pull += F.coalesce((F.col("in_source") - F.col("source_target")) / F.col("source_share"), F.lit(0.0))
+        rate = F.greatest(F.lit(float(least_rate)), F.col("rate") - STEP * pull)
+        moved = (F.abs(rate - F.col("rate")) * F.col("part")).alias("moved")
+        state = saved(state.join(in_source, "source", "left").select(*groups.columns, "source_share", "source_target", "part", rate.alias("rate"), moved), "rates")
+        if state.agg(F.sum("moved")).first()[0] <= tolerance:
+            return state.select(*groups.columns, "rate")
 
 
 def mixed_rates(
     docs: DataFrame,
     labelled: DataFrame,
     targets: dict[str, float] | None = None,
+    source: Column | None = None,
+    source_targets: dict[str, float] | None = None,
     flatten: float = 0.7,
     least_rate: float = 1.0,
-    domain: Column | None = None,
 ) -> DataFrame:
-    """docs with tokens, posterior, rate and copies: how often to use each document.
-
-    domain gives the domain of a document, or null where it is to be told from the text; by default,
-    all are. targets gives each domain's share of the mix; by default, the domains' shares in docs to
-    the power `flatten`, which lifts small domains. The mix has the smallest size that meets the
-    targets without a rate below least_rate. `copies` is the rate rounded up or down at random by a
-    hash of doc_id and text, so that it equals the rate on average; a document without words has
-    rate 1. Domains that no labelled text has cannot be met and are ignored.
+    """(document, tokens, posterior, rate, copies): how often to use each row of docs.
+
+    document holds all columns of docs, whatever their names. labelled (text, domain) teaches the
+    classifier; without any labelled text, all documents are of one domain. targets and source_targets
+    give each domain's and each source's share of the mix; one that is missing there gets least_rate. By
+    default, both are the shares in docs to the power `flatten`, which lifts small ones. Documents without
+    source only count towards domains. Where the two kinds of targets contradict each other, the mix
+    is the nearest to both. `copies` is the rate rounded up or down at random by a hash of the row, so that it
+    equals the rate on average. A document without words has rate 1 and neither tokens nor posterior.
     """
-    names = domain_names(labelled)
-    docs = docs.withColumn("row_id", F.xxhash64(F.col("doc_id"), F.col("text")))
-    if not names:
-        return docs.select("*", F.lit(None).cast("long").alias("tokens"), F.lit(None).cast("array<double>").alias("posterior"), F.lit(1.0).alias("rate"), F.lit(1).cast("int").alias("copies")).drop("row_id")
-    is_known = F.lit(False) if domain is None else F.coalesce(domain.isin(names), F.lit(False))
-    known, others = docs.where(is_known), docs.where(~is_known)
-    told = None
-    if domain is None or not others.isEmpty():
-        model = saved(domain_model(labelled, names), "domain-model")
-        told = members = saved(posteriors(others, model, len(names)), "members").select("row_id", "tokens", "posterior")
-    if domain is not None:
-        known = known.withColumn("tokens", F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), SEPARATORS), "")).cast("long"))
-        one_of = lambda value: F.transform(F.lit(names), lambda name: (name == value).cast("double"))
-        # One row per domain is all that the fit needs of them. Words are counted before any filter, which would count them again.
-        sums = known.groupBy(domain.alias("known_domain")).agg(F.sum("tokens").alias("tokens")).withColumn("posterior", one_of(F.col("known_domain")))
-        known = known.withColumn("posterior", F.when(F.col("tokens") > 0, one_of(domain))).withColumn("tokens", F.when(F.col("tokens") > 0, F.col("tokens")))
-        members = saved(sums.select("tokens", "posterior"), "known-members")
-        members = members.union(told.select("tokens", "posterior")) if told is not None else members
-
-    total, *sums = members.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.col("posterior")[d]) for d in range(len(names))]).first()
-    shares = [s / total for s in sums] if total else [1.0 / len(names)] * len(names)
-    wanted = [(targets or {}).get(name, 0.0) if targets else share**flatten for name, share in zip(names, shares, strict=True)]
-    size = max((least_rate or 1.0) * share * sum(wanted) / w for share, w in zip(shares, wanted, strict=True) if w)
-    rate = fitted_rates(members, [size * w / sum(wanted) for w in wanted], least_rate)
-    parts = []
-    if domain is not None:
-        parts.append(known.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(1.0)))
-    if told is not None:
-        rates = told.select(F.col("row_id").alias("member_id"), "tokens", "posterior", rate.alias("rate"))
-        joined = others.join(rates, F.col("row_id") == F.col("member_id"), "left").drop("member_id")
-        parts.append(joined.withColumn("rate", F.coalesce("rate", F.lit(1.0))))
-    rated = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
+    names = domain_names(labelled) or [""]
+    source = F.lit(None).cast("string") if source is None else source
+    docs = docs.select(F.struct("*").alias("document"), source.alias("source"), F.col("text").alias("text"), F.xxhash64("doc_id", "text", source).alias("row_id"))
+    model = saved(domain_model(labelled, names), "domain-model")
+    members = saved(memberships(docs, model, len(names)), "members")
+    groups = saved(members.groupBy("source", "posterior").agg(F.sum(F.col("tokens") * F.col("equal_rows")).alias("tokens")), "member-groups")
+    by_place = {d: targets.get(name, 0.0) for d, name in enumerate(names)} if targets else None
+    rates = fitted_rates(groups, by_place, source_targets, len(names), flatten, least_rate)
+    rates = rates.select(F.col("source").alias("rated_source"), F.col("posterior").alias("rated_posterior"), "rate")
+    same = members["source"].eqNullSafe(rates["rated_source"]) & (members["posterior"] == rates["rated_posterior"])
+    rated = members.join(rates, same).select("row_id", "tokens", "posterior", "rate")
     chance = F.pmod(F.xxhash64(F.lit("copies"), "row_id"), F.lit(1 << 20)) / float(1 << 20)
-    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("row_id")
+    rate = F.coalesce("rate", F.lit(1.0))
+    return docs.select("document", "row_id").join(rated, "row_id", "left").select(
+        "document", "tokens", "posterior", rate.alias("rate"), F.floor(rate + chance).cast("int").alias("copies")
+    )
 
 
 def mixed_sources(docs: DataFrame) -> DataFrame:
-    """mixed_rates for a mix in which each source weighs its share of all words to the power 0.7.
+    """mixed_rates for a mix that lifts small sources and small languages.
 
-    Documents without source are counted towards the sources that their words are typical of.
+    Each weighs its share of all words to the power 0.7. Languages are told from the texts.
     """
-    source = F.col("source")
-    return mixed_rates(docs, docs.select("text", source.alias("domain")), flatten=0.7, domain=source)
+    return mixed_rates(docs, docs.select("text", F.col("lang").alias("domain")), source=F.col("source"))

@@ -67,9 +67,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to use each document for a mix in which small sources have a larger share."""
+    """How often to use each document for a mix in which small sources and languages have a larger share."""
     rates = mixing.mixed_sources(_table(spark, data_dir, "documents"))
-    return rates.select("doc_id", "tokens", "posterior", "rate", "copies")
+    return rates.select("document.doc_id", "tokens", "posterior", "rate", "copies")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,7 +224,7 @@ def test_mix_meets_targets(spark):
     chosen = random.Random(1)
     rows = [(i, " ".join(chosen.choices(parts["x" if i % 5 else "y"], k=50)), "x" if i % 5 else "y") for i in range(500)]
     docs = spark.createDataFrame([*rows, (900, None, None), (901, "", "x")], "doc_id long, text string, domain string")
-    mixed = mixing.mixed_rates(docs, docs.select("text", "domain"), targets={"x": 0.5, "y": 0.5}).collect()
+    mixed = mixing.mixed_rates(docs, docs.select("text", "domain"), targets={"x": 0.5, "y": 0.5}).select("document.*", "tokens", "rate", "copies").collect()
     totals = {d: sum(r.rate * (r.tokens or 0) for r in mixed if r.domain == d) for d in parts}
     assert len(mixed) == 502 and min(r.rate for r in mixed) >= 1
     assert abs(totals["x"] / sum(totals.values()) - 0.5) < 0.02
@@ -235,7 +235,7 @@ def test_mix_knows_domains_with_a_single_text(spark):
     rows = [(i, f"common {WORDS[i % 40]} n{i}", "common") for i in range(9000)]
     rare = [(9000 + i, f"rare{i} " * 20, f"rare{i}") for i in range(5)]
     docs = spark.createDataFrame(rows + rare, "doc_id long, text string, domain string")
-    mixed = mixing.mixed_rates(docs, docs.select("text", "domain")).where("doc_id >= 9000").orderBy("doc_id").collect()
+    mixed = mixing.mixed_rates(docs, docs.select("text", "domain")).where("document.doc_id >= 9000").orderBy("document.doc_id").collect()
     assert [r.posterior.index(max(r.posterior)) for r in mixed] == [1, 2, 3, 4, 5]
 
 
@@ -249,6 +249,38 @@ def test_mix_weighs_sources(spark, tmp_path):
     assert abs(small / (small + large) - 0.2**0.7 / (0.2**0.7 + 0.8**0.7)) < 0.005
 
 
+def test_mix_meets_source_and_domain_targets_at_once(spark):
+    chosen = random.Random(2)
+    parts = {"x": WORDS[:20], "y": WORDS[20:40]}
+    rows = []
+    for i in range(1200):
+        domain, source = chosen.choice("xxxy"), chosen.choice(["hot", "hot", "hot", "b", "c"])
+        # Extra columns with the names that the job uses itself.
+        rows.append((i, " ".join(chosen.choices(parts[domain], k=chosen.randint(5, 60))), domain, source, "t", "r", "g"))
+    rows += rows[:3] * 20 + [(2000, None, "x", "b", "t", "r", "g"), (2001, prose(1, 30), None, None, "t", "r", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, origin string, tokens string, rate string, posterior string")
+    weights = {"hot": 0.2, "b": 0.5, "c": 0.3}
+    mixed = mixing.mixed_rates(docs, docs.select("text", "domain"), {"x": 0.4, "y": 0.6}, F.col("origin"), weights).collect()
+    assert len(mixed) == len(rows) and sorted(r.document.doc_id for r in mixed) == sorted(r[0] for r in rows)
+    assert all(r.tokens == (len(r.document.text.split()) if r.document.text else None) and r.document.rate == "r" for r in mixed)
+
+    # Sums over single documents, although rates are fitted on groups of them.
+    known = [r for r in mixed if r.tokens]
+    used = np.array([r.tokens * r.rate for r in known])
+    reached = used @ np.array([[*r.posterior, *(float(r.document.origin == s) for s in weights)] for r in known]) / used.sum()
+    sourced = reached[2:].sum()
+    assert min(r.rate for r in known) >= 1
+    assert np.abs(reached[:2] - [0.4, 0.6]).max() < 0.005
+    assert np.abs(reached[2:] / sourced - list(weights.values())).max() < 0.005
+
+
+def test_mix_of_nothing(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    assert mixing.mixed_sources(docs).count() == 0
+    unlabelled = spark.createDataFrame([(1, "one two", None, None), (2, None, None, "a")], docs.schema)
+    assert [(r.rate, r.copies) for r in mixing.mixed_sources(unlabelled).collect()] == [(1.0, 1), (1.0, 1)]
+
+
 def test_quality_on_held_out_texts():
     texts = [prose(i, 60) if i % 2 else " ".join(w.upper() + "!!" for w in prose(i, 60).split()) for i in range(300)] + ["", None]
     (part,) = text_slices(pa.array(texts), 1 << 30)
