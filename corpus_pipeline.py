@@ -34,9 +34,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources, so that these have a larger share of all words."""
+    """Repeat documents of small sources and languages, so that these have a larger share of all words."""
     rates = mixing.mixed_sources(docs)
-    return rates.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return rates.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
