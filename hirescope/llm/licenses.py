@@ -1,9 +1,10 @@
 """Find license notices in texts: MinHash bands retrieve candidates, shared shingles confirm them.
 
 For every notice length there are overlapping windows of that many words. A window and a notice
-are compared if all ROWS minima of one of BANDS bands agree; at a similarity of 0.8 this happens
-with a probability of 1 - (1 - 0.8 ** ROWS) ** BANDS = 0.9997. A match then holds at least
-`least_share` of the notice's five-word shingles.
+are compared if all ROWS minima of one of BANDS bands agree. A match then holds at least `least_share`
+of the notice's five-word shingles, and the phrase that tells the notice from related licenses. At a share of
+0.8, the two sets have a similarity of 2/3, and are compared with a probability of
+1 - (1 - (2/3) ** ROWS) ** BANDS = 0.999; equal ones always are.
 
 Windows are only cut around anchors. The anchor of a shingle is its longest word, so a text
 without any notice's anchor has none of its shingles, and nothing is missed. Everything runs as
@@ -14,24 +15,45 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from hirescope.llm.mixing import words_of
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 8, 2
+BANDS, ROWS = 12, 2
 
-# Opening or identifying sentences of common public licenses.
+# Opening or identifying sentences of common public licenses, and a phrase of up to five plain words that a match
+# must hold (empty: none), where a related license differs in little else.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("MIT", "Released under the MIT License.", ""),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "version 2.0"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("BSD-3-Clause", "names of its contributors may be used to endorse or promote products derived from this software", ""),
+    ("ISC", "fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies", ""),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "v 2.0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work", ""),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0.", ""),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", ""),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", ""),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "attribution 4.0"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "attribution-sharealike 4.0"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "attribution-noncommercial 4.0"),
 ]
+GNU_LICENSES = [
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+for _id, _name, _version in GNU_LICENSES:
+    NOTICES += [
+        (_id, f"This work is licensed under the {_name}, version {_version}.", f"license version {_version}"),
+        (_id, f"terms of the {_name} as published by the Free Software Foundation, either version {_version} of the License", f"version {_version} of the license"),
+    ]
+# Licenses whose text holds another one's notice, too.
+EXTENDED_BY = {"BSD-2-Clause": "BSD-3-Clause"}
 
 
 def plain_words(text: Column) -> Column:
@@ -51,18 +73,18 @@ def band_keys(runs: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(b), *[least(b * ROWS + r) for r in range(ROWS)]) for b in range(BANDS)])
 
 
-def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, least_share: float = 0.8) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: list[tuple[str, str, str]] | None = None, least_share: float = 0.8) -> DataFrame:
     """(doc_id, license_id, first_word, share): the best match of each license in each document.
 
     first_word is the position of the matching window among the words that hold more than
     punctuation, from 0; the first of equally good windows counts. share is the part of the
-    notice's shingles found there. Null texts have no match, and rows with equal doc_id count as
+    notice's shingles found there. A license is left out where one that extends it is found. Null texts have no match, and rows with equal doc_id count as
     one document.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(notices or NOTICES, "license_id string, notice string")
-    known = known.select("license_id", plain_words(F.col("notice")).alias("words")).where(F.size("words") > 0)
-    known = known.select("license_id", F.size("words").alias("length"), shingles(F.col("words")).alias("notice_runs"))
+    known = spark.createDataFrame(notices or NOTICES, "license_id string, notice string, mark string")
+    known = known.select("license_id", "mark", plain_words(F.col("notice")).alias("words")).where(F.size("words") > 0)
+    known = known.select("license_id", "mark", F.size("words").alias("length"), shingles(F.col("words")).alias("notice_runs"))
     longest_word = lambda run: F.array_sort(F.split(run, " "), lambda a, b: F.length(b) - F.length(a))[0]
     facts = known.agg(
         F.array_distinct(F.flatten(F.collect_set(F.transform("notice_runs", longest_word)))).alias("anchors"),
@@ -89,8 +111,12 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     # The notices are a fixed list, hence small enough for every executor.
     listed = known.select("*", F.explode(band_keys(F.col("notice_runs"))).alias("key"))
     share = F.size(F.array_intersect("runs", "notice_runs")) / F.size("notice_runs")
-    matches = found.join(F.broadcast(listed), ["key", "length"]).withColumn("share", share).where(F.col("share") >= least_share)
+    marked = F.exists("runs", lambda run: F.concat(F.lit(" "), run, F.lit(" ")).contains(F.concat(F.lit(" "), F.col("mark"), F.lit(" "))))
+    matches = found.join(F.broadcast(listed), ["key", "length"]).withColumn("share", share)
+    matches = matches.where((F.col("share") >= least_share) & ((F.col("mark") == "") | marked))
     best = F.max(F.struct("share", (-F.col("start")).alias("place"))).alias("best")
-    return matches.groupBy("doc_id", "license_id").agg(best).select(
-        "doc_id", "license_id", (-F.col("best.place") - 1).cast("long").alias("first_word"), F.col("best.share").alias("share")
-    )
+    matches = matches.groupBy("doc_id", "license_id").agg(best)
+    in_document = F.collect_set("license_id").over(Window.partitionBy("doc_id"))
+    extension = F.element_at(F.create_map(*[F.lit(x) for pair in EXTENDED_BY.items() for x in pair]), F.col("license_id"))
+    matches = matches.withColumn("extended", F.coalesce(F.array_contains(in_document, extension), F.lit(False))).where("not extended")
+    return matches.select("doc_id", "license_id", (-F.col("best.place") - 1).cast("long").alias("first_word"), F.col("best.share").alias("share"))

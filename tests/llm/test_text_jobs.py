@@ -219,6 +219,40 @@ def test_license_notices(documents):
     assert [tuple(r) for r in rows] == [(1, "MIT", 30, 1.0), (2, "MIT", 400, 1.0)]
 
 
+def plain(text):
+    return [w for w in (w.strip(".,;:!?()[]\"'") for w in text.lower().split()) if w]
+
+
+def test_licenses_equal_brute_force(documents):
+    """Every notice in a text of its own, whole and with its first or last words changed."""
+    texts = {}
+    for i, (_, notice, _) in enumerate(licenses.NOTICES):
+        words = notice.split()
+        for k, changed in enumerate((words, ["other", *words[1:]], [*words[:-1], "other"], words[: len(words) // 2])):
+            texts[10 * i + k] = f"{prose(i, 20)} {' '.join(changed)} {prose(i + 500, 20)}"
+    runs = lambda words: {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))}
+    expected = {}
+    for doc_id, text in texts.items():
+        words, best = plain(text), {}
+        for license_id, notice, mark in licenses.NOTICES:
+            wanted, size = runs(plain(notice)), len(plain(notice))
+            for at in range(len(words) - size + 1):
+                window = words[at : at + size]
+                share = len(wanted & runs(window)) / len(wanted)
+                if share >= 0.8 and f" {mark} ".replace("  ", "") in f" {' '.join(window)} ":
+                    best[license_id] = max(best.get(license_id, (0, 0)), (share, -at))
+        expected |= {(doc_id, name): (-at, share) for name, (share, at) in best.items()}
+    found = {(r.doc_id, r.license_id): (r.first_word, r.share) for r in licenses.find_licenses(documents(texts.items())).collect()}
+    assert found == expected
+    assert all([name for doc_id, name in found if doc_id == 10 * i] == [notice[0]] for i, notice in enumerate(licenses.NOTICES))
+
+
+def test_extended_license_is_reported_once(documents):
+    shared, clause = (next(n[1] for n in licenses.NOTICES if n[0] == name) for name in ("BSD-2-Clause", "BSD-3-Clause"))
+    rows = licenses.find_licenses(documents([(1, f"{shared} {prose(1, 9)}"), (2, f"{shared} {prose(2, 9)} {clause}")])).collect()
+    assert sorted((r.doc_id, r.license_id) for r in rows) == [(1, "BSD-2-Clause"), (2, "BSD-3-Clause")]
+
+
 def test_mix_meets_targets(spark):
     parts = {"x": WORDS[:20], "y": WORDS[20:40]}
     chosen = random.Random(1)
