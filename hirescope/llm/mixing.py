@@ -69,8 +69,8 @@ def memberships(docs: DataFrame, model: DataFrame, domains: int, certainty: floa
     words = docs.select("row_id", "source", F.posexplode(words_of(F.col("text"))).alias("place", "word"))
     equal_rows = F.count_if(F.col("place") == 0)
     # The model has a fixed number of words, hence a bounded size.
-    scored = words.join(F.broadcast(model), "word", "left").groupBy("row_id").agg(
-        F.first("source").alias("source"), equal_rows.alias("equal_rows"), (F.count(F.lit(1)) / equal_rows).cast("long").alias("tokens"), *evidence
+    scored = words.join(F.broadcast(model), "word", "left").groupBy("row_id", "source").agg(
+        equal_rows.alias("equal_rows"), (F.count(F.lit(1)) / equal_rows).cast("long").alias("tokens"), *evidence
     )
     scores = [F.coalesce(F.col(f"e{i}"), F.lit(0.0)) * certainty for i in range(domains)]
     highest = F.greatest(*scores) if domains > 1 else scores[0]
