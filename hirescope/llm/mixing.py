@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from hirescope.llm.storage import saved
 
@@ -43,11 +42,13 @@ def domain_model(labelled: DataFrame, domains: list[str], rows: int = 4_000, voc
     of the text. It keeps the `vocabulary` most used words.
     """
     labelled = labelled.where("domain is not null").withColumn("order", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("domain").orderBy("order"))
-    each = -(-rows // max(len(domains), 1))
-    # Hashes are chosen first, so that no text is sorted; the choice has a bounded size.
-    chosen = labelled.select("domain", "order").distinct().withColumn("place", place).where(F.col("place") <= each).drop("place")
-    sample = labelled.join(F.broadcast(chosen), ["domain", "order"]).groupBy("domain", "order").agg(F.first("text").alias("text"))
+    # Each domain's share of its texts follows from their number, so that no large domain has to be sorted.
+    sizes = labelled.groupBy("domain").agg(F.approx_count_distinct("order", 0.02)).collect()
+    each = 1.1 * rows / max(len(domains), 1)
+    kept = F.create_map(*[F.lit(x) for domain, size in sizes or [("", 1)] for x in (domain, each / max(size, 1))])
+    place = F.pmod("order", F.lit(1 << 20)) / float(1 << 20)
+    chosen = labelled.where(place < F.element_at(kept, F.col("domain")))
+    sample = chosen.groupBy("domain", "order").agg(F.first("text").alias("text"))
     counts = sample.select("domain", F.explode(words_of(F.col("text"))).alias("word")).groupBy("word", "domain").count()
     counts = saved(counts, "word-counts")
     in_domain = [F.sum(F.when(F.col("domain") == d, F.col("count")).otherwise(0)) for d in domains]
