@@ -9,6 +9,7 @@ import pytest
 import model
 from hirescope import jobs
 from hirescope.plans import loader
+from hirescope.plans.warehouse import skill_links
 
 
 def _feed(data_dir):
@@ -99,3 +100,11 @@ def test_staged_warehouse_state_matches_model(spark, data_root):
     for name, df in wh.tables().items():
         got, cols = _spark_rows(df)
         assert _as_set(got, cols) == _as_set(expected[name], cols), name
+
+
+def test_skill_links_equal_the_warehouse(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    w = jobs.warehouse(spark, data_dir)
+    links, skills = skill_links(jobs.raw(spark, data_dir), jobs.schedule(spark, data_dir))
+    for got, expected in ((links, w.posting_skills), (skills, w.skills)):
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
