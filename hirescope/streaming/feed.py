@@ -9,17 +9,16 @@ from hirescope.session import checkpoint_root
 from hirescope.sources.feed import null_na_tokens
 
 
-def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Stream the feed files of `landing` in arrival order, feed fields NA-nulled.
 
-    Files are picked up whole, oldest first, `max_files_per_trigger` per micro-batch.
+    Files are picked up whole, oldest first, `max_files_per_trigger` per micro-batch; with None, a
+    micro-batch takes all files there are.
     """
-    stream = (
-        spark.readStream.schema(schemas.RAW_POSTINGS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
-    return null_na_tokens(stream)
+    reader = spark.readStream.schema(schemas.RAW_POSTINGS)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return null_na_tokens(reader.parquet(landing))
 
 
 def progress_path(spark: SparkSession, name: str) -> str:

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hirescope import schemas
 from hirescope.functions import extract_skills
@@ -24,6 +25,8 @@ from hirescope.plans import loader
 from hirescope.streaming.feed import epoch_partition, read_epochs, read_feed_stream
 
 FIRST_ROWS_SCHEMA = schemas.RAW_POSTINGS
+# Arrived rows lie in one folder per batch, so that handling a batch reads no other.
+ARRIVED_SCHEMA = StructType([*schemas.RAW_POSTINGS.fields, StructField("arrived_batch", LongType())])
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -42,34 +45,35 @@ def for_each_complete_batch(
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
     input_ended: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Call handle(rows, batch_id) once for every complete batch, in batch order.
 
-    `state` holds the arrived rows and the finished batches. With input_ended, the latest batch is
+    A micro-batch takes all files that wait, so their number does not matter. `state` holds the arrived rows and the finished batches. With input_ended, the latest batch is
     complete when all files there are have been read; otherwise it waits for the next call. Rows that
     arrive for a finished batch raise LateRows, now and in every later call, so none is lost unseen.
     """
     arrived_path, done_path = f"{state}/arrived", f"{state}/finished"
 
     def finish(session: SparkSession, before: int | None, with_latest: bool) -> None:
-        arrived = read_epochs(session, arrived_path, schemas.RAW_POSTINGS, before=before).drop("epoch")
+        arrived = read_epochs(session, arrived_path, ARRIVED_SCHEMA, before=before).drop("epoch")
         # One row per monthly batch, hence a short list.
-        sizes = dict(sorted(map(tuple, arrived.groupBy("batch_id").count().collect())))
+        sizes = dict(sorted(map(tuple, arrived.groupBy("arrived_batch").count().collect())))
         try:
             done = dict(map(tuple, session.read.schema("batch_id long, n_rows long").parquet(done_path).select("batch_id", "n_rows").collect()))
         except AnalysisException:
             done = {}
         for batch_id in list(sizes) if with_latest else list(sizes)[:-1]:
             if batch_id not in done:
-                handle(arrived.where(F.col("batch_id") == batch_id), batch_id)
+                handle(arrived.where(F.col("arrived_batch") == batch_id).drop("arrived_batch"), batch_id)
                 finished = session.createDataFrame([(batch_id, sizes[batch_id])], "batch_id long, n_rows long")
                 finished.write.mode("overwrite").parquet(f"{done_path}/batch={batch_id}")
         if late := {b: sizes[b] - n for b, n in done.items() if sizes.get(b, 0) > n}:
             raise LateRows(f"rows arrived for finished batches (batch: rows): {late}")
 
     def arrive(rows: DataFrame, epoch: int) -> None:
-        rows.write.mode("overwrite").parquet(epoch_partition(arrived_path, epoch))
+        tagged = rows.withColumn("arrived_batch", F.col("batch_id"))
+        tagged.write.mode("overwrite").partitionBy("arrived_batch").parquet(epoch_partition(arrived_path, epoch))
         finish(rows.sparkSession, epoch + 1, with_latest=False)
 
     _run(read_feed_stream(spark, landing, max_files_per_trigger), arrive, checkpoint)
@@ -86,7 +90,7 @@ def new_first_rows(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
 
 
 def stream_dedup_feed(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1, input_ended: bool = True
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None, input_ended: bool = True
 ) -> DataFrame:
     """Emit every posting_id once, with its first row; returns the emitted rows.
 
@@ -101,7 +105,7 @@ def stream_dedup_feed(
 
 
 def stream_skill_demand(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1, input_ended: bool = True
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None, input_ended: bool = True
 ) -> DataFrame:
     """Running count of postings per skill: each batch adds the skills of posting_ids seen for
     the first time. Returns the totals so far."""
@@ -179,13 +183,14 @@ def stream_load_warehouse(
 
 
 def windowed_scrape_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                           window: str = "1 day", watermark: str = "2 days") -> DataFrame:
+                           window: str = "1 day", watermark: str = "2 days", max_files_per_trigger: int | None = 1) -> DataFrame:
     """Feed lines per job board in event-time windows of scraped_at, the newest windows included.
 
-    Lines arriving behind the watermark are dropped. Every micro-batch writes the windows whose
+    Lines arriving behind the watermark are dropped. The watermark moves between micro-batches; when
+    a delivery has many files, call this after each one with max_files_per_trigger=None. Every micro-batch writes the windows whose
     count it raised; the highest count of a window is its latest.
     """
-    stream = read_feed_stream(spark, landing).withColumn("event_time", F.col("scraped_at").cast("timestamp"))
+    stream = read_feed_stream(spark, landing, max_files_per_trigger).withColumn("event_time", F.col("scraped_at").cast("timestamp"))
     counts = (
         stream.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", window).alias("w"), "source")
