@@ -103,3 +103,23 @@ def test_rows_of_a_finished_batch_are_not_lost_unseen(spark, workdir):
     for _ in range(2):
         with pytest.raises(Exception, match="finished batches"):
             run()
+
+
+def test_waiting_files_arrive_together(spark, workdir):
+    day, landing = dt.datetime(2025, 3, 10), os.path.join(workdir, "landing")
+    _land(spark, landing, [[_row(i, 1 + i // 3, day, f"P{i}")] for i in range(6)])
+    got = streams.stream_dedup_feed(spark, f"{landing}/*", f"{workdir}/sink", f"{workdir}/checkpoint")
+    assert sorted(r.posting_id for r in got.collect()) == [f"P{i}" for i in range(6)]
+    assert len([f for f in os.listdir(f"{workdir}/checkpoint-state/arrived") if f.startswith("epoch=")]) == 1
+
+
+def test_windows_count_a_delivery_of_many_files_at_once(spark, workdir):
+    day, landing = dt.datetime(2025, 3, 10, 12), os.path.join(workdir, "landing")
+    for number, days in enumerate([(0, 9, 0), (9, 0, 9)]):
+        rows = [[_row(10 * number + i, number, day + dt.timedelta(days=d), f"P{number}{i}")] for i, d in enumerate(days)]
+        _land(spark, os.path.join(landing, f"delivery_{number}"), rows)
+        out = streams.windowed_scrape_counts(
+            spark, f"{landing}/*/*", f"{workdir}/sink", f"{workdir}/checkpoint", max_files_per_trigger=None
+        )
+    # The first delivery's old lines count although a newer one came between; the second's is late.
+    assert {(r.window_start.date().day, r.lines) for r in out.collect()} == {(10, 2), (19, 3)}
