@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope import schemas
-from hirescope.functions.skills import extract_skills, skill_category, skill_pattern
+from hirescope.functions.skills import extract_skills, mentions_skill, skill_category
 from hirescope.operators.warehouse import first_postings, link_skills, loadable, shape_postings
 from hirescope.plans import loader
 from hirescope.vocab import SKILL_ALIASES, SKILL_CATALOG
@@ -48,7 +48,7 @@ def _new_names_found(names: list[str], catalog: dict[str, str]) -> Column:
     """
     larger = catalog | {n: catalog.get(n, "Other") for n in names}
     found = F.filter(extract_skills(F.col("description"), larger, SKILL_ALIASES), lambda n: n.isin(names))
-    return F.when(F.col("description").rlike(skill_pattern({n.lower(): n for n in names})), found).otherwise(F.array().cast("array<string>"))
+    return F.when(mentions_skill(F.col("description"), names), found).otherwise(F.array().cast("array<string>"))
 
 
 def withdraw_batch(spark: SparkSession, path: str, schedule: DataFrame, batch_id: int, fail_after: str | None = None) -> bool:
