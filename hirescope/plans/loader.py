@@ -1,4 +1,4 @@
-"""The insert-only monthly loader: applies one run of the schedule at a time.
+"""The insert-only monthly loader: applies the runs of the schedule that are not loaded yet.
 
 Layout under the warehouse folder: every table is Parquet partitioned by `run_id`, the run
 that wrote its rows. A run writes companies, skills, postings, posting_skills and its
@@ -14,7 +14,6 @@ them instead of cleaning the feed again.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -36,9 +35,8 @@ from hirescope.operators.warehouse import (
     shape_postings,
     skill_firsts,
 )
-from hirescope.plans.warehouse import committed_runs
-from hirescope.sources.tables import conform
-from hirescope.vocab import SKILL_CATALOG
+from hirescope.sources.tables import replace_partitions
+from hirescope.vocab import FEED_COLUMNS, SKILL_CATALOG
 
 DATA_TABLES = ("companies", "skills", "postings", "posting_skills")
 QUARANTINE = "quarantine"
@@ -49,6 +47,11 @@ AMENDMENT_LOG = "amendment_log"
 
 QUARANTINE_SCHEMA = "ingest_seq long, reason string, posting_id string, title string, batch_id long"
 
+CLEANED_SCHEMA = (
+    f"ingest_seq long, batch_id long, {', '.join(f'{c} string' for c in FEED_COLUMNS)}, copies long, posted_date_parsed date, "
+    "salary_min_lpa double, salary_max_lpa double, location_clean string, skills_found array<string>, load_id long, run_id long"
+)
+
 
 class RunInterrupted(RuntimeError):
     """Raised by a drill that stops a run after writing part of its output."""
@@ -135,116 +138,81 @@ def _max_ids(companies: DataFrame, skills: DataFrame) -> tuple[int, int]:
     return int(c), int(s)
 
 
-def _write(df: DataFrame, path: str, table: str, run_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{table}/run_id={run_id}")
-
-
-def apply_run(
+def apply_runs(
     spark: SparkSession,
     path: str,
-    batch: DataFrame,
-    run: Run,
+    raw: DataFrame,
+    runs: list[Run],
     catalog: dict[str, str] = SKILL_CATALOG,
     fail_after: str | None = None,
     committed: list[int] | None = None,
-) -> bool:
-    """Load one run's feed rows insert-only. Returns False when the run was already loaded.
+) -> list[int]:
+    """Load the feed rows of these runs insert-only, in one pass. Returns the runs that were not loaded before.
 
-    `committed` is the list of committed runs when the caller already holds it.
-    `fail_after` names a table after whose write the run stops with RunInterrupted; it
-    exists to rehearse recovery.
+    The tables get the rows, run by run, that loading one run after the other leaves; a run that repeats
+    the batch of an earlier one only adds its load_log row. `committed` is the list of committed
+    runs when the caller already holds it. `fail_after` names a table after whose write the load stops
+    with RunInterrupted; it exists to rehearse recovery.
     """
     if committed is None:
         committed = committed_run_ids(spark, path)
-    if run.run_id in committed:
-        return False
+    runs = [r for r in runs if r.run_id not in committed]
+    if not runs:
+        return []
+    run_ids = [r.run_id for r in runs]
     existing = open_warehouse(spark, path, runs=committed)
+    loads = spark.createDataFrame(
+        [(r.load_id, r.batch_id, r.run_id, r.run_timestamp) for r in runs], "load_id long, batch_id long, run_id long, run_timestamp timestamp_ntz"
+    )
+    run_of_load = F.broadcast(loads.select("load_id", "run_id"))  # one row per run
+
+    def write(df: DataFrame, table: str, schema: StructType | None = None) -> None:
+        tagged = df.join(run_of_load, "load_id")
+        tagged = tagged if schema is None else tagged.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], "run_id")
+        replace_partitions(tagged, f"{path}/{table}", "run_id", run_ids)
+        if fail_after == table:
+            raise RunInterrupted(f"runs {run_ids} stopped after writing {table}")
 
-    kept = first_rows(batch.select(*CLEANED_COLUMNS), count_as="copies").withColumn("load_id", F.lit(run.load_id).cast("long"))
+    first_loads = loads.groupBy("batch_id").agg(F.min("load_id").alias("load_id"))
+    batches = raw.select(*CLEANED_COLUMNS).where(F.col("batch_id").isin(sorted({r.batch_id for r in runs})))
+    kept = first_rows(batches, keys=("batch_id", "posting_id"), count_as="copies")
     # Parse once: every table reads this copy, and so do later corrections.
-    stage = f"{path}/{CLEANED}/run_id={run.run_id}"
-    clean_kept(kept, catalog).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    loaded = staged.where(loadable(staged))
-    loads = spark.createDataFrame([(run.load_id, run.batch_id, run.run_id, run.run_timestamp)], "load_id long, batch_id long, run_id long, run_timestamp timestamp_ntz")
-
-    companies_before, skills_before = existing["companies"], existing["skills"]
-    max_company, max_skill = _max_ids(companies_before, skills_before)
-    new_companies = number_companies(
-        company_firsts(loaded).join(companies_before.select("company_name"), "company_name", "left_anti"),
-        start=max_company,
-    )
-    new_skills = number_skills(
-        skill_firsts(loaded).join(skills_before.select("skill_name"), "skill_name", "left_anti"),
-        start=max_skill,
-        catalog=catalog,
-    )
-    new_postings = loaded.join(existing["postings"].select("posting_id"), "posting_id", "left_anti")
-    all_companies = companies_before.unionByName(new_companies)
-    postings_rows = shape_postings(new_postings, all_companies, loads).drop("load_id")
-    all_skills = skills_before.unionByName(new_skills)
-    bridge_rows = (
-        link_skills(bridge_firsts(loaded), all_skills)
-        .select("posting_id", "skill_id")
-        .join(existing["posting_skills"], ["posting_id", "skill_id"], "left_anti")
+    write(clean_kept(kept.join(F.broadcast(first_loads), "batch_id"), catalog), CLEANED)
+    staged = cleaned_rows(spark, path).where(F.col("run_id").isin(run_ids))
+    loaded = staged.where(loadable(staged)).drop("run_id")
+
+    max_company, max_skill = _max_ids(existing["companies"], existing["skills"])
+    names = company_firsts(loaded).join(existing["companies"].select("company_name"), "company_name", "left_anti")
+    first_seen = names.select("company_name", F.col("first.load_id").alias("load_id"))
+    write(number_companies(names, start=max_company).join(first_seen, "company_name"), "companies", schemas.COMPANIES)
+    names = skill_firsts(loaded).join(existing["skills"].select("skill_name"), "skill_name", "left_anti")
+    new_skills = number_skills(names, start=max_skill, catalog=catalog)
+    write(new_skills.join(names.withColumnRenamed("first_load", "load_id"), "skill_name"), "skills", schemas.SKILLS)
+
+    # The other tables take the ids just written.
+    companies, skills = (
+        existing[t].unionByName(_run_rows(spark, f"{path}/{t}", schemas.WAREHOUSE_TABLES[t], set(run_ids)).drop("run_id")) for t in ("companies", "skills")
     )
-    quarantine = rejected_rows(staged)
-
-    outputs = {
-        "companies": conform(new_companies, schemas.COMPANIES),
-        "skills": conform(new_skills, schemas.SKILLS),
-        "postings": conform(postings_rows, schemas.POSTINGS),
-        "posting_skills": conform(bridge_rows, schemas.POSTING_SKILLS),
-        QUARANTINE: quarantine,
-    }
-    if fail_after is None:
-        # Every output is computed from the staged batch and the committed tables, never from
-        # another output, so the writes are independent jobs and run side by side.
-        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            for done in [pool.submit(_write, df, path, table, run.run_id) for table, df in outputs.items()]:
-                done.result()
-    else:
-        # A recovery drill writes one table at a time so that it stops at an exact point.
-        for table, df in outputs.items():
-            _write(df, path, table, run.run_id)
-            if fail_after == table:
-                raise RunInterrupted(f"run {run.run_id} stopped after writing {table}")
-    audit = audit_counts(staged).withColumn("batch_id", F.lit(run.batch_id).cast("long"))
-    _write(conform(load_log_rows(audit, loads), schemas.LOAD_LOG), path, LOG, run.run_id)
-    return True
+    new_rows, links = loaded, link_skills(bridge_firsts(loaded), skills)
+    if committed:
+        new_rows = loaded.join(existing["postings"].select("posting_id"), "posting_id", "left_anti")
+        links = links.join(existing["posting_skills"], ["posting_id", "skill_id"], "left_anti")
+    write(shape_postings(first_postings(new_rows), companies, loads), "postings", schemas.POSTINGS)
+    write(links, "posting_skills", schemas.POSTING_SKILLS)
+    write(rejected_rows(staged, "load_id"), QUARANTINE, StructType.fromDDL(QUARANTINE_SCHEMA))
+    # The runs become visible with this last write.
+    write(load_log_rows(audit_counts(staged, group_by=["batch_id"]), loads).coalesce(1), LOG, schemas.LOAD_LOG)
+    return run_ids
 
 
 def load_at_once(spark: SparkSession, raw: DataFrame, schedule: DataFrame, path: str, catalog: dict[str, str] = SKILL_CATALOG) -> None:
-    """Load all committed runs into a new warehouse in one pass, with the rows that run-by-run loads leave.
-
-    `path` must be unused. A load that stops halfway is started again in another folder.
-    """
-    loads = committed_runs(schedule).checkpoint()
-    run_ids = F.broadcast(loads.select("load_id", "run_id"))  # one row per run
-
-    def write(df: DataFrame, table: str, schema: StructType | None = None) -> None:
-        tagged = df.join(run_ids, "load_id")
-        tagged = tagged if schema is None else tagged.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], "run_id")
-        tagged.write.partitionBy("run_id").parquet(f"{path}/{table}")
-
-    batch_first = loads.groupBy("batch_id").agg(F.min("load_id").alias("load_id"))
-    kept = first_rows(raw.select(*CLEANED_COLUMNS), keys=("batch_id", "posting_id"), count_as="copies")
-    write(clean_kept(kept.join(F.broadcast(batch_first), "batch_id"), catalog), CLEANED)
-    cleaned = cleaned_rows(spark, path)
-    loaded = cleaned.where(loadable(cleaned))
-    companies, skills = number_companies(company_firsts(loaded)), number_skills(skill_firsts(loaded), catalog=catalog)
-    first_loads = company_firsts(loaded).select("company_name", F.col("first.load_id").alias("load_id"))
-    write(companies.join(first_loads, "company_name"), "companies", schemas.COMPANIES)
-    write(skills.join(skill_firsts(loaded).withColumnRenamed("first_load", "load_id"), "skill_name"), "skills", schemas.SKILLS)
-    write(shape_postings(first_postings(loaded), companies, loads), "postings", schemas.POSTINGS)
-    write(link_skills(bridge_firsts(loaded), skills), "posting_skills", schemas.POSTING_SKILLS)
-    write(rejected_rows(cleaned, "load_id"), QUARANTINE, StructType.fromDDL(QUARANTINE_SCHEMA))
-    write(load_log_rows(audit_counts(cleaned, group_by=["batch_id"]), loads), LOG, schemas.LOAD_LOG)
+    """Load all committed runs that the warehouse lacks, in one pass."""
+    apply_runs(spark, path, raw, schedule_runs(schedule)[0], catalog)
 
 
 def cleaned_rows(spark: SparkSession, path: str) -> DataFrame:
     """The deduplicated and parsed feed rows of every run, with its load_id and run_id."""
-    return spark.read.option("mergeSchema", "false").parquet(f"{path}/{CLEANED}").withColumn("run_id", F.col("run_id").cast("long"))
+    return spark.read.schema(CLEANED_SCHEMA).parquet(f"{path}/{CLEANED}")
 
 
 def rejected_rows(cleaned: DataFrame, *others: str) -> DataFrame:
@@ -289,25 +257,25 @@ def load_warehouse(
     """Apply every committed run not yet loaded, in run_id order; returns the tables.
 
     Restartable: runs already logged are skipped, and an unfinished run is redone from
-    scratch. `interrupt=(run_id, table)` stops that run after writing the table.
+    scratch. All runs are applied in one pass, since a pass for each would read the feed and the
+    loaded keys again every time. `interrupt=(run_id, table)` stops that run after writing the table.
     """
     committed, _ = schedule_runs(schedule)
+    runs = [r for r in committed if upto_run is None or r.run_id <= upto_run]
     done = committed_run_ids(spark, path)
-    for run in committed:
-        if upto_run is not None and run.run_id > upto_run:
-            break
-        fail_after = interrupt[1] if interrupt and interrupt[0] == run.run_id else None
-        batch = raw.where(F.col("batch_id") == run.batch_id)
-        if apply_run(spark, path, batch, run, catalog, fail_after, committed=done):
-            done = sorted([*done, run.run_id])
-    return open_warehouse(spark, path, runs=done)
+    stopped = next((r for r in runs if interrupt and r.run_id == interrupt[0] and r.run_id not in done), None)
+    if stopped:
+        done += apply_runs(spark, path, raw, [r for r in runs if r.run_id < stopped.run_id], catalog, committed=done)
+        apply_runs(spark, path, raw, [stopped], catalog, interrupt[1], committed=done)
+    done += apply_runs(spark, path, raw, runs, catalog, committed=done)
+    return open_warehouse(spark, path, runs=sorted(done))
 
 
 def rehearse_failed_run(spark: SparkSession, raw: DataFrame, run: Run, path: str, fail_after: str = "postings") -> None:
     """Replay a run the schedule records as failed: it writes part of its output and stops
     before its load_log row, as the real attempt did. Readers never see its rows."""
     try:
-        apply_run(spark, path, raw.where(F.col("batch_id") == run.batch_id), run, fail_after=fail_after)
+        apply_runs(spark, path, raw, [run], fail_after=fail_after)
     except RunInterrupted:
         pass
 
@@ -316,11 +284,8 @@ def load_with_failures(spark: SparkSession, raw: DataFrame, schedule: DataFrame,
     """Run the schedule as it happened: failed attempts write partial output and stop,
     committed runs load. Returns the tables readers see."""
     committed, failed = schedule_runs(schedule)
-    by_id = {r.run_id: ("committed", r) for r in committed} | {r.run_id: ("failed", r) for r in failed}
-    for run_id in sorted(by_id):
-        kind, run = by_id[run_id]
-        if kind == "failed":
-            rehearse_failed_run(spark, raw, Run(run.run_id, run.batch_id, run.run_timestamp, -run.run_id), path)
-        else:
-            apply_run(spark, path, raw.where(F.col("batch_id") == run.batch_id), run)
+    for stopped in failed:
+        apply_runs(spark, path, raw, [r for r in committed if r.run_id < stopped.run_id])
+        rehearse_failed_run(spark, raw, Run(stopped.run_id, stopped.batch_id, stopped.run_timestamp, -stopped.run_id), path)
+    apply_runs(spark, path, raw, committed)
     return open_warehouse(spark, path)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hirescope import schemas
 from hirescope.functions import skill_category
@@ -21,6 +25,24 @@ def write_tables(tables: dict[str, DataFrame], path: str, table_schemas=schemas.
         conform(df, table_schemas[name]).write.mode("overwrite").parquet(f"{path}/{name}")
 
 
+def replace_partitions(df: DataFrame, folder: str, column: str, values: Iterable[int]) -> None:
+    """Write df's rows to `folder`, partitioned by `column`, in place of all that the partitions of `values` hold.
+
+    `values` must have every value of the column in df. The other partitions stay, and df may read them.
+    """
+    spark, values = df.sparkSession, sorted(values)
+    rows = StructType([f for f in df.schema.fields if f.name != column])
+    try:
+        stored = spark.read.schema(StructType([*rows.fields, StructField(column, LongType())])).parquet(folder)
+        left = [r[0] for r in stored.where(F.col(column).isin(values)).select(column).distinct().collect()]
+    except AnalysisException:
+        left = []
+    # Only an interrupted attempt leaves any.
+    for value in left:
+        spark.createDataFrame([], rows).write.mode("overwrite").parquet(f"{folder}/{column}={value}")
+    df.write.mode("append").partitionBy(column).parquet(folder)
+
+
 def read_tables(spark: SparkSession, path: str, table_schemas=schemas.WAREHOUSE_TABLES) -> dict[str, DataFrame]:
     """Read the tables back with their fixed schemas."""
     return {name: spark.read.schema(s).parquet(f"{path}/{name}") for name, s in table_schemas.items()}

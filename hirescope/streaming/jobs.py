@@ -4,7 +4,8 @@ The feed delivers one monthly batch after the other, each in any number of files
 complete once a row of a later batch has arrived, or when the caller says that the input has
 ended. Rows wait in an `arrived` table until then; a job therefore always sees a batch whole.
 
-Every micro-batch and every batch is written to a partition of its own with overwrite, so what is
+All batches that have become complete are handled together, so that the work grows with their rows
+and not with their number. Every micro-batch and every batch has a partition of its own, and what is
 replayed after a failure replaces its earlier attempt. The query's checkpoint and the list of
 finished batches let a restart resume where it stopped.
 """
@@ -12,6 +13,7 @@ finished batches let a restart resume where it stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from hirescope import schemas
 from hirescope.functions import extract_skills
 from hirescope.operators.cleaning import audit_counts, first_rows
 from hirescope.plans import loader
+from hirescope.sources.tables import replace_partitions
 from hirescope.streaming.feed import epoch_partition, read_epochs, read_feed_stream
 
 FIRST_ROWS_SCHEMA = schemas.RAW_POSTINGS
@@ -38,20 +41,21 @@ class LateRows(RuntimeError):
     """Rows of a batch arrived after it had been handled as complete. They are kept, but no result has them."""
 
 
-def for_each_complete_batch(
+def for_complete_batches(
     spark: SparkSession,
     landing: str,
     state: str,
     checkpoint: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, list[int]], None],
     input_ended: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Call handle(rows, batch_id) once for every complete batch, in batch order.
+    """Call handle(rows, new) when batches have become complete: `new` lists them, `rows` has all complete batches.
 
     A micro-batch takes all files that wait, so their number does not matter. `state` holds the arrived rows and the finished batches. With input_ended, the latest batch is
-    complete when all files there are have been read; otherwise it waits for the next call. Rows that
-    arrive for a finished batch raise LateRows, now and in every later call, so none is lost unseen.
+    complete when all files there are have been read; otherwise it waits for the next call. A batch is new
+    once, unless handle() failed. Rows that arrive for a finished batch raise LateRows, now and in every
+    later call, so none is lost unseen.
     """
     arrived_path, done_path = f"{state}/arrived", f"{state}/finished"
 
@@ -63,11 +67,11 @@ def for_each_complete_batch(
             done = dict(map(tuple, session.read.schema("batch_id long, n_rows long").parquet(done_path).select("batch_id", "n_rows").collect()))
         except AnalysisException:
             done = {}
-        for batch_id in list(sizes) if with_latest else list(sizes)[:-1]:
-            if batch_id not in done:
-                handle(arrived.where(F.col("arrived_batch") == batch_id).drop("arrived_batch"), batch_id)
-                finished = session.createDataFrame([(batch_id, sizes[batch_id])], "batch_id long, n_rows long")
-                finished.write.mode("overwrite").parquet(f"{done_path}/batch={batch_id}")
+        new = [b for b in (list(sizes) if with_latest else list(sizes)[:-1]) if b not in done]
+        if new:
+            handle(arrived.where(F.col("arrived_batch").isin([*done, *new])), new)
+            finished = session.createDataFrame([(b, b, sizes[b]) for b in new], "batch long, batch_id long, n_rows long")
+            replace_partitions(finished.coalesce(1), done_path, "batch", new)
         if late := {b: sizes[b] - n for b, n in done.items() if sizes.get(b, 0) > n}:
             raise LateRows(f"rows arrived for finished batches (batch: rows): {late}")
 
@@ -81,12 +85,14 @@ def for_each_complete_batch(
         finish(spark, None, with_latest=True)
 
 
-def new_first_rows(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
-    """First rows of posting_ids that no earlier batch had (null ids are one key)."""
-    spark = batch.sparkSession
-    firsts = first_rows(batch.select(*schemas.RAW_POSTINGS.fieldNames()))
-    seen = read_epochs(spark, sink, FIRST_ROWS_SCHEMA, before=batch_id).select(F.col("posting_id").alias("seen_id"))
-    return firsts.join(seen, firsts["posting_id"].eqNullSafe(seen["seen_id"]), "left_anti")
+def write_first_rows(rows: DataFrame, new: list[int], sink: str) -> None:
+    """Add the first rows of posting_ids that only the new batches have (null ids are one key)."""
+    spark = rows.sparkSession
+    columns = schemas.RAW_POSTINGS.fieldNames()
+    arrivals = rows.where(F.col("arrived_batch").isin(new)).select(*columns, F.struct("batch_id", "ingest_seq").alias("arrival"))
+    firsts = first_rows(arrivals, order="arrival").select(*columns, F.col("batch_id").alias("epoch"))
+    seen = read_epochs(spark, sink, FIRST_ROWS_SCHEMA).where(~F.col("epoch").isin(new)).select(F.col("posting_id").alias("seen_id"))
+    replace_partitions(firsts.join(seen, firsts["posting_id"].eqNullSafe(seen["seen_id"]), "left_anti"), sink, "epoch", new)
 
 
 def stream_dedup_feed(
@@ -97,10 +103,10 @@ def stream_dedup_feed(
     Copies arriving months later are recognised against the sink, which has a partition per batch.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new_first_rows(batch, batch_id, sink).write.mode("overwrite").parquet(epoch_partition(sink, batch_id))
+    def handle(rows: DataFrame, new: list[int]) -> None:
+        write_first_rows(rows, new, sink)
 
-    for_each_complete_batch(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended, max_files_per_trigger)
+    for_complete_batches(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended, max_files_per_trigger)
     return read_epochs(spark, sink, FIRST_ROWS_SCHEMA).drop("epoch")
 
 
@@ -112,18 +118,17 @@ def stream_skill_demand(
     firsts_sink, counts_sink = f"{sink}/first_rows", f"{sink}/skill_counts"
     counts_schema = "skill_name string, postings long"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = new_first_rows(batch, batch_id, firsts_sink)
-        new.write.mode("overwrite").parquet(epoch_partition(firsts_sink, batch_id))
-        written = batch.sparkSession.read.schema(FIRST_ROWS_SCHEMA).parquet(epoch_partition(firsts_sink, batch_id))
+    def handle(rows: DataFrame, new: list[int]) -> None:
+        write_first_rows(rows, new, firsts_sink)
+        written = read_epochs(rows.sparkSession, firsts_sink, FIRST_ROWS_SCHEMA).where(F.col("epoch").isin(new))
         counts = (
-            written.select(F.explode(extract_skills(F.col("description"))).alias("skill_name"))
-            .groupBy("skill_name")
+            written.select("epoch", F.explode(extract_skills(F.col("description"))).alias("skill_name"))
+            .groupBy("epoch", "skill_name")
             .agg(F.count(F.lit(1)).alias("postings"))
         )
-        counts.write.mode("overwrite").parquet(epoch_partition(counts_sink, batch_id))
+        replace_partitions(counts, counts_sink, "epoch", new)
 
-    for_each_complete_batch(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended, max_files_per_trigger)
+    for_complete_batches(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended, max_files_per_trigger)
     try:
         deltas = spark.read.schema(counts_schema + ", epoch long").parquet(counts_sink)
     except AnalysisException:
@@ -140,12 +145,12 @@ AUDIT_SCHEMA = (
 def stream_batch_audit(spark: SparkSession, landing: str, sink: str, checkpoint: str, input_ended: bool = True) -> DataFrame:
     """quality_audit's counters for each monthly batch, written once, when the batch is complete."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = first_rows(batch.select("ingest_seq", "batch_id", "posting_id", "salary_range", "description"),
-                          keys=("batch_id", "posting_id"), count_as="copies")
-        audit_counts(kept, group_by=["batch_id"]).write.mode("overwrite").parquet(epoch_partition(sink, batch_id))
+    def handle(rows: DataFrame, new: list[int]) -> None:
+        fields = rows.where(F.col("arrived_batch").isin(new)).select("ingest_seq", "batch_id", "posting_id", "salary_range", "description")
+        audits = audit_counts(first_rows(fields, keys=("batch_id", "posting_id"), count_as="copies"), group_by=["batch_id"])
+        replace_partitions(audits.withColumn("epoch", F.col("batch_id")), sink, "epoch", new)
 
-    for_each_complete_batch(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended)
+    for_complete_batches(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended)
     try:
         audits = spark.read.schema(AUDIT_SCHEMA + ", epoch long").parquet(sink)
     except AnalysisException:
@@ -158,30 +163,26 @@ def stream_load_warehouse(
 ) -> dict[str, DataFrame]:
     """Load batches into the warehouse as they become complete, in schedule order.
 
-    Whenever a batch is complete, every committed run that is not yet logged is applied with the
-    batch loader, stopping at the first run whose batch is still missing. The warehouse's load_log
+    Whenever batches are complete, every committed run that is not yet logged is applied with the
+    batch loader, up to the first run whose batch is still missing. The warehouse's load_log
     is the progress record, so a restart repeats and loses no load.
     """
-    complete_sink = f"{warehouse}/_complete"
     committed, _ = loader.schedule_runs(schedule)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(epoch_partition(complete_sink, batch_id))
-        complete = read_epochs(session, complete_sink, schemas.RAW_POSTINGS)
-        present = {r[0] for r in complete.select("epoch").distinct().collect()}
-        done = loader.committed_run_ids(session, warehouse)
-        for run in committed:
-            if run.batch_id not in present:
-                break
-            rows = complete.where(F.col("epoch") == run.batch_id).drop("epoch")
-            if loader.apply_run(session, warehouse, rows, run, committed=done):
-                done = sorted([*done, run.run_id])
-
-    for_each_complete_batch(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended)
+    def handle(rows: DataFrame, new: list[int]) -> None:
+        present = {r[0] for r in rows.select("arrived_batch").distinct().collect()}
+        ready = list(takewhile(lambda run: run.batch_id in present, committed))
+        wanted = F.col("arrived_batch").isin(sorted({run.batch_id for run in ready}))
+        loader.apply_runs(rows.sparkSession, warehouse, rows.where(wanted), ready)
+
+    for_complete_batches(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended)
     return loader.open_warehouse(spark, warehouse)
 
 
+# Tasks that keep the counts of open windows.
+STATE_PARTITIONS = 4
+
+
 def windowed_scrape_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                            window: str = "1 day", watermark: str = "2 days", max_files_per_trigger: int | None = 1) -> DataFrame:
     """Feed lines per job board in event-time windows of scraped_at, the newest windows included.
@@ -201,10 +202,16 @@ def windowed_scrape_counts(spark: SparkSession, landing: str, sink: str, checkpo
     def handle(updated: DataFrame, epoch: int) -> None:
         updated.write.mode("overwrite").parquet(epoch_partition(sink, epoch))
 
-    query = (
-        counts.writeStream.outputMode("update").foreachBatch(handle)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    # The state has a few rows per day and board however long the feed is, so few tasks keep it.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(partitions), STATE_PARTITIONS)))
+    try:
+        query = (
+            counts.writeStream.outputMode("update").foreachBatch(handle)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     query.awaitTermination()
     written = spark.read.schema("window_start timestamp, window_end timestamp, source string, lines long").parquet(sink)
     return written.groupBy("window_start", "window_end", "source").agg(F.max("lines").alias("lines")).orderBy("window_start", "source")

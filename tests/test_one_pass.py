@@ -31,6 +31,18 @@ def _load(spark, data_dir, path, **kwargs):
     return loader.load_warehouse(spark, jobs.raw(spark, data_dir), jobs.schedule(spark, data_dir), path, **kwargs)
 
 
+def test_all_runs_are_loaded_in_one_pass(spark, data_dir, workdir, passes):
+    assert _load(spark, data_dir, workdir)["load_log"].count() == 19
+    assert len(passes) == 1
+
+
+def test_replaced_partitions_lose_earlier_rows(spark, workdir):
+    rows = lambda *values: spark.createDataFrame(values, "n long, part long")
+    replace_partitions(rows((1, 1), (2, 2), (3, 3)), f"{workdir}/t", "part", [1, 2, 3])
+    replace_partitions(rows((4, 3)), f"{workdir}/t", "part", [2, 3])
+    assert sorted(map(tuple, spark.read.parquet(f"{workdir}/t").collect())) == [(1, 1), (4, 3)]
+
+
 def _reads_feed(df):
     return any("raw_postings" in f for f in df.inputFiles())
 
