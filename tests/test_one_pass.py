@@ -43,6 +43,21 @@ def test_replaced_partitions_lose_earlier_rows(spark, workdir):
     assert sorted(map(tuple, spark.read.parquet(f"{workdir}/t").collect())) == [(1, 1), (4, 3)]
 
 
+def _feed_rows(spark, n):
+    t = dt.datetime(2025, 3, 10, 12)
+    rows = [(i, i, t, f"P{i}", "Analyst", "Acme", "Pune", "SQL", "2025-01-01", "5 LPA", "board") for i in range(n)]
+    return spark.createDataFrame(rows, schemas.RAW_POSTINGS)
+
+
+def test_few_tasks_keep_the_window_counts(spark, workdir):
+    _feed_rows(spark, 2).write.parquet(f"{workdir}/landing/feed")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = streams.windowed_scrape_counts(spark, f"{workdir}/landing/*", f"{workdir}/sink", f"{workdir}/checkpoint")
+    assert [r.lines for r in out.collect()] == [2]
+    assert len([d for d in os.listdir(f"{workdir}/checkpoint/state/0") if d.isdigit()]) <= streams.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def _reads_feed(df):
     return any("raw_postings" in f for f in df.inputFiles())
 
