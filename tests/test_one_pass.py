@@ -66,6 +66,13 @@ def test_salary_by_skill_parses_the_feed_once(spark, data_dir):
     assert not _reads_feed(jobs.salary_by_skill(spark, data_dir))
 
 
+def test_one_load_tables_share_the_parsed_rows(spark, data_dir):
+    tables = jobs.one_load(spark, data_dir, stage=True).tables()
+    assert not any(map(_reads_feed, tables.values()))
+    for name, df in jobs.one_load(spark, data_dir).tables().items():
+        assert df.exceptAll(tables[name]).isEmpty() and tables[name].exceptAll(df).isEmpty(), name
+
+
 def test_skills_are_found_whatever_the_letters(spark):
     # Made-up texts: a long s and a Kelvin sign equal s and k when case is ignored.
     texts = ["SQL,python", "ſQL SQL", "KafKa", "kafka/C++ Excel", "xSQL SQLx", "A/B testingé R", None]
