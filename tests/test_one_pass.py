@@ -49,6 +49,13 @@ def _feed_rows(spark, n):
     return spark.createDataFrame(rows, schemas.RAW_POSTINGS)
 
 
+def test_complete_batches_are_handled_together(spark, workdir):
+    _feed_rows(spark, 6).write.parquet(f"{workdir}/landing/feed")
+    calls = []
+    streams.for_complete_batches(spark, f"{workdir}/landing/*", f"{workdir}/state", f"{workdir}/checkpoint", lambda rows, new: calls.append((rows.count(), new)))
+    assert calls == [(5, [0, 1, 2, 3, 4]), (6, [5])]
+
+
 def test_few_tasks_keep_the_window_counts(spark, workdir):
     _feed_rows(spark, 2).write.parquet(f"{workdir}/landing/feed")
     before = spark.conf.get("spark.sql.shuffle.partitions")
