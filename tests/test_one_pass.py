@@ -36,6 +36,13 @@ def test_all_runs_are_loaded_in_one_pass(spark, data_dir, workdir, passes):
     assert len(passes) == 1
 
 
+def test_resumed_load_takes_the_remaining_runs_together(spark, data_dir, workdir, passes):
+    with pytest.raises(loader.RunInterrupted):
+        _load(spark, data_dir, workdir, interrupt=(13, "companies"))
+    assert _load(spark, data_dir, workdir)["load_log"].count() == 19
+    assert len(passes) == 3
+
+
 def test_replaced_partitions_lose_earlier_rows(spark, workdir):
     rows = lambda *values: spark.createDataFrame(values, "n long, part long")
     replace_partitions(rows((1, 1), (2, 2), (3, 3)), f"{workdir}/t", "part", [1, 2, 3])
