@@ -43,6 +43,12 @@ def test_resumed_load_takes_the_remaining_runs_together(spark, data_dir, workdir
     assert len(passes) == 3
 
 
+def test_failed_run_splits_the_load_in_two(spark, data_dir, workdir, passes):
+    loader.load_with_failures(spark, jobs.raw(spark, data_dir), jobs.schedule(spark, data_dir), workdir)
+    visible = reports.visible_loads(loader.open_warehouse(spark, workdir, keep_run_id=True))
+    assert visible.count() == 19 and len(passes) == 3
+
+
 def test_replaced_partitions_lose_earlier_rows(spark, workdir):
     rows = lambda *values: spark.createDataFrame(values, "n long, part long")
     replace_partitions(rows((1, 1), (2, 2), (3, 3)), f"{workdir}/t", "part", [1, 2, 3])
