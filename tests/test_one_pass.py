@@ -49,6 +49,16 @@ def test_failed_run_splits_the_load_in_two(spark, data_dir, workdir, passes):
     assert visible.count() == 19 and len(passes) == 3
 
 
+def test_runs_loaded_together_keep_their_own_rows(spark, data_dir, workdir, passes):
+    _load(spark, data_dir, f"{workdir}/together")
+    for run in range(1, 5):
+        _load(spark, data_dir, f"{workdir}/singly", upto_run=run)
+    assert len(passes) == 5
+    for name in loader.DATA_TABLES:
+        together, singly = (loader.open_warehouse(spark, f"{workdir}/{p}", upto_run=4, keep_run_id=True)[name] for p in ("together", "singly"))
+        assert together.exceptAll(singly).isEmpty() and singly.exceptAll(together).isEmpty(), name
+
+
 def test_replaced_partitions_lose_earlier_rows(spark, workdir):
     rows = lambda *values: spark.createDataFrame(values, "n long, part long")
     replace_partitions(rows((1, 1), (2, 2), (3, 3)), f"{workdir}/t", "part", [1, 2, 3])
