@@ -103,6 +103,10 @@ def test_one_load_tables_share_the_parsed_rows(spark, data_dir):
         assert df.exceptAll(tables[name]).isEmpty() and tables[name].exceptAll(df).isEmpty(), name
 
 
+def test_parsed_rows_are_kept_by_column(spark, data_dir):
+    assert jobs.warehouse(spark, data_dir, stage=True).postings.inputFiles()
+
+
 def test_skills_are_found_whatever_the_letters(spark):
     # Made-up texts: a long s and a Kelvin sign equal s and k when case is ignored.
     texts = ["SQL,python", "ſQL SQL", "KafKa", "kafka/C++ Excel", "xSQL SQLx", "A/B testingé R", None]
