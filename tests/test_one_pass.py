@@ -107,6 +107,11 @@ def test_parsed_rows_are_kept_by_column(spark, data_dir):
     assert jobs.warehouse(spark, data_dir, stage=True).postings.inputFiles()
 
 
+def test_skill_pairs_are_counted_once(spark, data_dir):
+    links, skills = jobs.skill_links(jobs.raw(spark, data_dir), jobs.schedule(spark, data_dir))
+    assert links.inputFiles() and not jobs._pair_edges(links, skills, 1).inputFiles()
+
+
 def test_skills_are_found_whatever_the_letters(spark):
     # Made-up texts: a long s and a Kelvin sign equal s and k when case is ignored.
     texts = ["SQL,python", "ſQL SQL", "KafKa", "kafka/C++ Excel", "xSQL SQLx", "A/B testingé R", None]
