@@ -121,3 +121,11 @@ def test_skills_are_found_whatever_the_letters(spark):
     rows = got.collect()
     assert [r.skills for r in rows] == [["Python", "SQL"], ["SQL"], [], ["Excel"], [], ["A/B Testing", "R"], []]
     assert [r.new for r in rows] == [r.same for r in rows] == [False, False, True, True, False, False, None]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_one_load_looks_for_first_postings_once(spark, data_dir):
+    assert "min_by" not in _plan(jobs.one_load(spark, data_dir, stage=True).postings)
