@@ -129,3 +129,9 @@ def _plan(df):
 
 def test_one_load_looks_for_first_postings_once(spark, data_dir):
     assert "min_by" not in _plan(jobs.one_load(spark, data_dir, stage=True).postings)
+
+
+def test_one_load_links_are_not_grouped(spark, data_dir):
+    links = jobs.one_load(spark, data_dir, stage=True).posting_skills
+    assert "Aggregate [posting_id" not in _plan(links)
+    assert links.count() == links.distinct().count()
