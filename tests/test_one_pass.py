@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hirescope import jobs, schemas
 from hirescope.functions import extract_skills
 from hirescope.functions.skills import mentions_skill, skill_pattern
+from hirescope.operators.pairs import pair_counts
 from hirescope.plans import loader, reports
 from hirescope.sources.tables import replace_partitions
 from hirescope.streaming import jobs as streams
@@ -135,3 +136,10 @@ def test_one_load_links_are_not_grouped(spark, data_dir):
     links = jobs.one_load(spark, data_dir, stage=True).posting_skills
     assert "Aggregate [posting_id" not in _plan(links)
     assert links.count() == links.distinct().count()
+
+
+def test_skill_pairs_need_no_functions_on_arrays(spark):
+    sets = spark.createDataFrame([(["Excel", "R", "SQL"],), (["R", "SQL"],), (["R"],), ([],)], "skill_names array<string>")
+    counted = pair_counts(sets)
+    assert "lambda" not in _plan(counted)
+    assert sorted(map(tuple, counted.collect())) == [("Excel", "R", 1), ("Excel", "SQL", 1), ("R", "SQL", 2)]
