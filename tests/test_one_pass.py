@@ -10,7 +10,7 @@ from hirescope import jobs, schemas
 from hirescope.functions import extract_skills
 from hirescope.functions.skills import mentions_skill, skill_pattern
 from hirescope.operators.pairs import pair_counts
-from hirescope.plans import loader, reports
+from hirescope.plans import loader, models, reports
 from hirescope.sources.tables import replace_partitions
 from hirescope.streaming import jobs as streams
 
@@ -143,3 +143,10 @@ def test_skill_pairs_need_no_functions_on_arrays(spark):
     counted = pair_counts(sets)
     assert "lambda" not in _plan(counted)
     assert sorted(map(tuple, counted.collect())) == [("Excel", "R", 1), ("Excel", "SQL", 1), ("R", "SQL", 2)]
+
+
+def test_skill_sets_with_pay_are_written_once(spark):
+    links = spark.createDataFrame([("P1", 1), ("P1", 2), ("P2", 1)], "posting_id string, skill_id long")
+    skills = spark.createDataFrame([(1, "SQL"), (2, "R")], "skill_id long, skill_name string")
+    sets = models.paid_sets(spark.createDataFrame([("P1", 5.0)], "posting_id string, y double"), links, skills)
+    assert sets.inputFiles() and [tuple(r) for r in sets.collect()] == [(["R", "SQL"], 5.0)]
