@@ -10,7 +10,7 @@ from hirescope import jobs, schemas
 from hirescope.functions import extract_skills
 from hirescope.functions.skills import mentions_skill, skill_pattern
 from hirescope.operators.pairs import pair_counts
-from hirescope.plans import loader, models, reports
+from hirescope.plans import loader, measures, models, reports
 from hirescope.sources.tables import replace_partitions
 from hirescope.streaming import jobs as streams
 
@@ -150,3 +150,10 @@ def test_skill_sets_with_pay_are_written_once(spark):
     skills = spark.createDataFrame([(1, "SQL"), (2, "R")], "skill_id long, skill_name string")
     sets = models.paid_sets(spark.createDataFrame([("P1", 5.0)], "posting_id string, y double"), links, skills)
     assert sets.inputFiles() and [tuple(r) for r in sets.collect()] == [(["R", "SQL"], 5.0)]
+
+
+def test_dashboard_counts_skill_pairs_once(spark, data_dir, monkeypatch):
+    given, matrix = [], measures.cooccurrence_matrix
+    monkeypatch.setattr(measures, "cooccurrence_matrix", lambda pairs: given.append(pairs) or matrix(pairs))
+    jobs.dashboard_refresh(spark, data_dir)
+    assert "Aggregate" not in _plan(given[0])
