@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirescope import jobs, schemas
-from hirescope.functions import extract_skills
+from hirescope.functions import extract_skills, parse_posted_date
 from hirescope.functions.skills import mentions_skill, skill_pattern
 from hirescope.operators.pairs import pair_counts
 from hirescope.plans import loader, measures, models, reports
@@ -157,3 +157,10 @@ def test_dashboard_counts_skill_pairs_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(measures, "cooccurrence_matrix", lambda pairs: given.append(pairs) or matrix(pairs))
     jobs.dashboard_refresh(spark, data_dir)
     assert "Aggregate" not in _plan(given[0])
+
+
+def test_numeric_dates_are_put_in_order_at_once(spark):
+    texts = ["2025-3-09", "9/3/2025", "31/02/2025", "0000-01-01", "01/01/0000", "2025-13-01"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_posted_date(F.col("t")).alias("d"))
+    assert [r.d for r in got.collect()] == [dt.date(2025, 3, 9)] * 2 + [None] * 4
+    assert "regexp_replace" in _plan(got)
