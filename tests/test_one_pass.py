@@ -164,3 +164,7 @@ def test_numeric_dates_are_put_in_order_at_once(spark):
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_posted_date(F.col("t")).alias("d"))
     assert [r.d for r in got.collect()] == [dt.date(2025, 3, 9)] * 2 + [None] * 4
     assert "regexp_replace" in _plan(got)
+
+
+def test_found_skills_are_sorted_without_a_function(spark):
+    assert "array_sort" not in _plan(spark.range(1).select(extract_skills(F.col("id").cast("string"))))
