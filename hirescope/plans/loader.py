@@ -175,7 +175,7 @@ def apply_runs(
 
     first_loads = loads.groupBy("batch_id").agg(F.min("load_id").alias("load_id"))
     batches = raw.select(*CLEANED_COLUMNS).where(F.col("batch_id").isin(sorted({r.batch_id for r in runs})))
-    kept = first_rows(batches, keys=("batch_id", "posting_id"), count_as="copies")
+    kept = first_rows(batches, keys=("batch_id", "posting_id"), count_as="copies", whole=True)
     # Parse once: every table reads this copy, and so do later corrections.
     write(clean_kept(kept.join(F.broadcast(first_loads), "batch_id"), catalog), CLEANED)
     staged = cleaned_rows(spark, path).where(F.col("run_id").isin(run_ids))
@@ -197,7 +197,7 @@ def apply_runs(
     if committed:
         new_rows = loaded.join(existing["postings"].select("posting_id"), "posting_id", "left_anti")
         links = links.join(existing["posting_skills"], ["posting_id", "skill_id"], "left_anti")
-    write(shape_postings(first_postings(new_rows), companies, loads), "postings", schemas.POSTINGS)
+    write(shape_postings(first_postings(new_rows, whole=True), companies, loads), "postings", schemas.POSTINGS)
     write(links, "posting_skills", schemas.POSTING_SKILLS)
     write(rejected_rows(staged, "load_id"), QUARANTINE, StructType.fromDDL(QUARANTINE_SCHEMA))
     # The runs become visible with this last write.

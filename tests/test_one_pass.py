@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from hirescope import jobs, schemas
 from hirescope.functions import extract_skills, parse_posted_date
 from hirescope.functions.skills import mentions_skill, skill_pattern
+from hirescope.operators.cleaning import first_rows
 from hirescope.operators.pairs import pair_counts
-from hirescope.plans import loader, measures, models, reports
+from hirescope.operators.warehouse import bridge_firsts
+from hirescope.plans import loader, measures, models, reports, warehouse
 from hirescope.sources.tables import replace_partitions
 from hirescope.streaming import jobs as streams
 
@@ -168,3 +170,11 @@ def test_numeric_dates_are_put_in_order_at_once(spark):
 
 def test_found_skills_are_sorted_without_a_function(spark):
     assert "array_sort" not in _plan(spark.range(1).select(extract_skills(F.col("id").cast("string"))))
+
+
+def test_whole_first_rows_are_compared_as_one(spark):
+    rows = [(2, "P1", None, "b"), (1, "P1", "x", None), (3, None, "y", "c"), (4, None, "z", "d")]
+    df = spark.createDataFrame(rows, "ingest_seq long, posting_id string, title string, company string")
+    whole, by_column = first_rows(df, count_as="copies", whole=True), first_rows(df, count_as="copies")
+    assert "min_by" not in _plan(whole) and whole.schema.simpleString() == by_column.schema.simpleString()
+    assert sorted(map(str, whole.collect())) == sorted(map(str, by_column.collect()))
