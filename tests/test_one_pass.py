@@ -178,3 +178,10 @@ def test_whole_first_rows_are_compared_as_one(spark):
     whole, by_column = first_rows(df, count_as="copies", whole=True), first_rows(df, count_as="copies")
     assert "min_by" not in _plan(whole) and whole.schema.simpleString() == by_column.schema.simpleString()
     assert sorted(map(str, whole.collect())) == sorted(map(str, by_column.collect()))
+
+
+def test_links_are_found_without_grouping_pairs(spark):
+    rows = [("P1", 1, ["R", "SQL"]), ("P1", 3, ["Excel", "R"]), ("P1", 4, ["Excel", "SQL"]), ("P2", 2, []), ("P2", 4, ["R"])]
+    links = bridge_firsts(spark.createDataFrame(rows, "posting_id string, load_id long, skills_found array<string>"))
+    assert "Aggregate" not in _plan(links)
+    assert sorted(map(tuple, links.collect())) == [("P1", "Excel", 3), ("P1", "R", 1), ("P1", "SQL", 1), ("P2", "R", 4)]
