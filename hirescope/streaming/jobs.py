@@ -18,7 +18,7 @@ from itertools import takewhile
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from hirescope import schemas
 from hirescope.functions import extract_skills
@@ -27,9 +27,10 @@ from hirescope.plans import loader
 from hirescope.sources.tables import replace_partitions
 from hirescope.streaming.feed import epoch_partition, read_epochs, read_feed_stream
 
-FIRST_ROWS_SCHEMA = schemas.RAW_POSTINGS
-# Arrived rows lie in one folder per batch, so that handling a batch reads no other.
-ARRIVED_SCHEMA = StructType([*schemas.RAW_POSTINGS.fields, StructField("arrived_batch", LongType())])
+# What the running skill count keeps of a feed line.
+SKILL_ROWS = StructType(
+    [*[f for f in schemas.RAW_POSTINGS.fields if f.name in ("ingest_seq", "batch_id", "posting_id")], StructField("skills_found", ArrayType(StringType()))]
+)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -49,18 +50,23 @@ def for_complete_batches(
     handle: Callable[[DataFrame, list[int]], None],
     input_ended: bool = True,
     max_files_per_trigger: int | None = None,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    kept: StructType = schemas.RAW_POSTINGS,
 ) -> None:
     """Call handle(rows, new) when batches have become complete: `new` lists them, `rows` has all complete batches.
 
     A micro-batch takes all files that wait, so their number does not matter. `state` holds the arrived rows and the finished batches. With input_ended, the latest batch is
     complete when all files there are have been read; otherwise it waits for the next call. A batch is new
     once, unless handle() failed. Rows that arrive for a finished batch raise LateRows, now and in every
-    later call, so none is lost unseen.
+    later call, so none is lost unseen. `keep` turns feed lines into the rows to store until then, of schema
+    `kept`, so that a job stores and reads no more than it needs.
     """
+    # Arrived rows lie in one folder per batch, so that handling a batch reads no other.
+    arrived_schema = StructType([*kept.fields, StructField("arrived_batch", LongType())])
     arrived_path, done_path = f"{state}/arrived", f"{state}/finished"
 
     def finish(session: SparkSession, before: int | None, with_latest: bool) -> None:
-        arrived = read_epochs(session, arrived_path, ARRIVED_SCHEMA, before=before).drop("epoch")
+        arrived = read_epochs(session, arrived_path, arrived_schema, before=before).drop("epoch")
         # One row per monthly batch, hence a short list.
         sizes = dict(sorted(map(tuple, arrived.groupBy("arrived_batch").count().collect())))
         try:
@@ -76,7 +82,7 @@ def for_complete_batches(
             raise LateRows(f"rows arrived for finished batches (batch: rows): {late}")
 
     def arrive(rows: DataFrame, epoch: int) -> None:
-        tagged = rows.withColumn("arrived_batch", F.col("batch_id"))
+        tagged = keep(rows).withColumn("arrived_batch", F.col("batch_id"))
         tagged.write.mode("overwrite").partitionBy("arrived_batch").parquet(epoch_partition(arrived_path, epoch))
         finish(rows.sparkSession, epoch + 1, with_latest=False)
 
@@ -85,13 +91,13 @@ def for_complete_batches(
         finish(spark, None, with_latest=True)
 
 
-def write_first_rows(rows: DataFrame, new: list[int], sink: str) -> None:
+def write_first_rows(rows: DataFrame, new: list[int], sink: str, kept: StructType = schemas.RAW_POSTINGS) -> None:
     """Add the first rows of posting_ids that only the new batches have (null ids are one key)."""
     spark = rows.sparkSession
-    columns = schemas.RAW_POSTINGS.fieldNames()
+    columns = kept.fieldNames()
     arrivals = rows.where(F.col("arrived_batch").isin(new)).select(*columns, F.struct("batch_id", "ingest_seq").alias("arrival"))
-    firsts = first_rows(arrivals, order="arrival").select(*columns, F.col("batch_id").alias("epoch"))
-    seen = read_epochs(spark, sink, FIRST_ROWS_SCHEMA).where(~F.col("epoch").isin(new)).select(F.col("posting_id").alias("seen_id"))
+    firsts = first_rows(arrivals, order="arrival", whole=True).select(*columns, F.col("batch_id").alias("epoch"))
+    seen = read_epochs(spark, sink, kept).where(~F.col("epoch").isin(new)).select(F.col("posting_id").alias("seen_id"))
     replace_partitions(firsts.join(seen, firsts["posting_id"].eqNullSafe(seen["seen_id"]), "left_anti"), sink, "epoch", new)
 
 
@@ -107,28 +113,36 @@ def stream_dedup_feed(
         write_first_rows(rows, new, sink)
 
     for_complete_batches(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended, max_files_per_trigger)
-    return read_epochs(spark, sink, FIRST_ROWS_SCHEMA).drop("epoch")
+    return read_epochs(spark, sink, schemas.RAW_POSTINGS).drop("epoch")
 
 
 def stream_skill_demand(
     spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None, input_ended: bool = True
 ) -> DataFrame:
     """Running count of postings per skill: each batch adds the skills of posting_ids seen for
-    the first time. Returns the totals so far."""
+    the first time. Returns the totals so far.
+
+    Descriptions are searched as they arrive, and only the skills found are stored.
+    """
     firsts_sink, counts_sink = f"{sink}/first_rows", f"{sink}/skill_counts"
     counts_schema = "skill_name string, postings long"
 
+    def find_skills(lines: DataFrame) -> DataFrame:
+        return lines.select("ingest_seq", "batch_id", "posting_id", extract_skills(F.col("description")).alias("skills_found"))
+
     def handle(rows: DataFrame, new: list[int]) -> None:
-        write_first_rows(rows, new, firsts_sink)
-        written = read_epochs(rows.sparkSession, firsts_sink, FIRST_ROWS_SCHEMA).where(F.col("epoch").isin(new))
+        write_first_rows(rows, new, firsts_sink, SKILL_ROWS)
+        written = read_epochs(rows.sparkSession, firsts_sink, SKILL_ROWS).where(F.col("epoch").isin(new))
         counts = (
-            written.select("epoch", F.explode(extract_skills(F.col("description"))).alias("skill_name"))
+            written.select("epoch", F.explode("skills_found").alias("skill_name"))
             .groupBy("epoch", "skill_name")
             .agg(F.count(F.lit(1)).alias("postings"))
         )
         replace_partitions(counts, counts_sink, "epoch", new)
 
-    for_complete_batches(spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended, max_files_per_trigger)
+    for_complete_batches(
+        spark, landing, f"{checkpoint}-state", checkpoint, handle, input_ended, max_files_per_trigger, keep=find_skills, kept=SKILL_ROWS
+    )
     try:
         deltas = spark.read.schema(counts_schema + ", epoch long").parquet(counts_sink)
     except AnalysisException:

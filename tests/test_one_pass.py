@@ -185,3 +185,11 @@ def test_links_are_found_without_grouping_pairs(spark):
     links = bridge_firsts(spark.createDataFrame(rows, "posting_id string, load_id long, skills_found array<string>"))
     assert "Aggregate" not in _plan(links)
     assert sorted(map(tuple, links.collect())) == [("P1", "Excel", 3), ("P1", "R", 1), ("P1", "SQL", 1), ("P2", "R", 4)]
+
+
+def test_skill_stream_stores_no_descriptions(spark, data_dir, workdir):
+    landing = f"{data_dir}/raw_postings.parque[t]"
+    counts = streams.stream_skill_demand(spark, landing, f"{workdir}/sink", f"{workdir}/checkpoint")
+    assert counts.count() > 0
+    for stored in (f"{workdir}/checkpoint-state/arrived", f"{workdir}/sink/first_rows"):
+        assert "description" not in spark.read.parquet(stored).columns
