@@ -193,3 +193,10 @@ def test_skill_stream_stores_no_descriptions(spark, data_dir, workdir):
     assert counts.count() > 0
     for stored in (f"{workdir}/checkpoint-state/arrived", f"{workdir}/sink/first_rows"):
         assert "description" not in spark.read.parquet(stored).columns
+
+
+def test_single_load_takes_first_rows_whole(spark, data_dir, monkeypatch):
+    asked, take = [], warehouse.first_rows
+    monkeypatch.setattr(warehouse, "first_rows", lambda *args, **kwargs: asked.append(kwargs.get("whole")) or take(*args, **kwargs))
+    jobs.one_load(spark, data_dir, stage=True)
+    assert asked == [True]
