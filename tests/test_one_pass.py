@@ -200,3 +200,8 @@ def test_single_load_takes_first_rows_whole(spark, data_dir, monkeypatch):
     monkeypatch.setattr(warehouse, "first_rows", lambda *args, **kwargs: asked.append(kwargs.get("whole")) or take(*args, **kwargs))
     jobs.one_load(spark, data_dir, stage=True)
     assert asked == [True]
+
+
+def test_skill_search_lists_the_characters_of_words(spark):
+    plan = _plan(spark.range(1).select(mentions_skill(F.col("id").cast("string"), ["Kafka"])))
+    assert "[^abcdefghijklmnopqrstuvwxyz0123456789]" in plan
