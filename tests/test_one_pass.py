@@ -205,3 +205,10 @@ def test_single_load_takes_first_rows_whole(spark, data_dir, monkeypatch):
 def test_skill_search_lists_the_characters_of_words(spark):
     plan = _plan(spark.range(1).select(mentions_skill(F.col("id").cast("string"), ["Kafka"])))
     assert "[^abcdefghijklmnopqrstuvwxyz0123456789]" in plan
+
+
+def test_skill_links_keep_first_rows_whole(spark, data_dir, monkeypatch):
+    asked, take = [], warehouse.first_rows
+    monkeypatch.setattr(warehouse, "first_rows", lambda *args, **kwargs: asked.append(kwargs.get("whole")) or take(*args, **kwargs))
+    jobs.skill_links(jobs.raw(spark, data_dir), jobs.schedule(spark, data_dir))
+    assert asked == [True]
